@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from provtypes.operators import features as feat
 from provtypes.operators import ktypes, validate, walks
 from provtypes.operators.graph import GRAPH, GraphTables
-from provtypes.operators.labels import latest_labels, normalise_file_name
+from provtypes.operators.labels import file_names, latest_labels, normalise_file_name
 from provtypes.sources.tables import read_table
 
 
@@ -154,6 +154,16 @@ def approx_top_features(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- labels
 
 
+def filename_normalise(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct manifest file name with its storage-layer form and graph id."""
+    return file_names(read_table(spark, folder, "graph_labels"))
+
+
+def label_manifest_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current label of every listed file, resolving copies and relabels."""
+    return latest_labels(read_table(spark, folder, "graph_labels"))
+
+
 def labelled_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled graph's feature map with its current label, per variant."""
     fm = feature_map(spark, folder)

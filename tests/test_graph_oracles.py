@@ -37,6 +37,8 @@ CASES = [
     ("labelled_feature_matrix", sql.LABELLED_FEATURE_MATRIX),
     ("feature_label_counts", sql.FEATURE_LABEL_COUNTS),
     ("label_coverage_check", sql.LABEL_COVERAGE_CHECK),
+    ("label_manifest_latest", sql.LABEL_MANIFEST_LATEST),
+    ("filename_normalise", sql.FILENAME_NORMALISE),
     ("root_sink_check", sql.ROOT_SINK_CHECK),
     ("duplicate_vertex_report", sql.DUPLICATE_VERTEX_REPORT),
     ("corpus_summary", sql.CORPUS_SUMMARY),

@@ -62,9 +62,7 @@ def corpus_file_listing(spark: SparkSession, folder: str, ext: str = ".json") ->
 
 def document_graphs(records: DataFrame) -> GraphTables:
     """Graph tables of parsed documents; rows are unique by construction."""
-    v = provdocs.document_vertices(records).withColumnRenamed("id", "vertex_id")
-    e = provdocs.document_edges(records)
-    return GraphTables(v, e, vertex_row_id=None, edge_row_id=None)
+    return provdocs.graph_tables(records)
 
 
 def document_features(spark: SparkSession, folder: str) -> DataFrame:

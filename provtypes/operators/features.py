@@ -24,33 +24,45 @@ def _count_level(per_vertex: DataFrame, level: int) -> DataFrame:
     )
 
 
-def graph_features(
-    gt: GraphTables, variant: str = "NP", max_level: int = 2, order: str = "seq"
+def _variant_levels(
+    gt: GraphTables, variant: str, max_level: int, order: str, steps: list[DataFrame] | None
 ) -> DataFrame:
-    """Feature counts of levels 0..max_level per graph, long form.
-
-    Level 0 counts vertex rows per type; level >= 1 counts vertices per key.
-    ``max_level`` above 2 uses all sink-terminated walks (complete mode).
-    """
-    if max_level < 0:
-        raise ValueError("max_level must not be negative")
     parts = [ktypes.zero_types(gt, variant).select(*GRAPH, F.lit(0).alias("level"), "feature", "n")]
     if max_level >= 1:
         parts.append(_count_level(ktypes.one_types(gt, variant, order), 1))
-    if max_level >= 2:
-        steps = ktypes.walk_type_steps(gt, max_level)
-        for k in range(2, max_level + 1):
-            parts.append(_count_level(ktypes.render_walk_types(steps[k - 1], variant, order), k))
+    for k in range(2, max_level + 1):
+        parts.append(_count_level(ktypes.render_walk_types(steps[k - 1], variant, order), k))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*LONG_COLUMNS)
 
 
+def _walk_steps(gt: GraphTables, max_level: int) -> list[DataFrame] | None:
+    if max_level < 0:
+        raise ValueError("max_level must not be negative")
+    if max_level < 2:
+        return None
+    return ktypes.walk_type_steps(gt, max_level, materialise_steps=True)
+
+
+def graph_features(
+    gt: GraphTables, variant: str = "NP", max_level: int = 2, order: str = "seq"
+) -> DataFrame:
+    """Feature counts of levels 0..max_level per graph, long form.
+
+    Level 0 counts vertex rows per type; level >= 1 counts vertices per key.
+    ``max_level`` above 2 uses all sink-terminated walks (complete mode).
+    """
+    return _variant_levels(gt, variant, max_level, order, _walk_steps(gt, max_level))
+
+
 def features_by_variant(gt: GraphTables, max_level: int = 2, order: str = "seq") -> DataFrame:
-    """Both variants in one long table with a ``variant`` column."""
+    """Both variants in one long table with a ``variant`` column; the walk
+    types are computed once and rendered for each variant."""
+    steps = _walk_steps(gt, max_level)
     parts = [
-        graph_features(gt, v, max_level, order).withColumn("variant", F.lit(v))
+        _variant_levels(gt, v, max_level, order, steps).withColumn("variant", F.lit(v))
         for v in ktypes.VARIANTS
     ]
     return parts[0].unionByName(parts[1]).select(

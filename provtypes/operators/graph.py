@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provtypes.operators.lineage import materialise as materialise_table
+
 GRAPH = ["dataset", "graph_id"]
 VERTEX_COLUMNS = ["dataset", "graph_id", "v_seq", "vertex_id", "type", "primitive_type"]
 EDGE_COLUMNS = ["dataset", "graph_id", "edge_seq", "src", "dst", "rel"]
@@ -37,12 +39,18 @@ class GraphTables:
     ``vertex_row_id`` / ``edge_row_id`` name the delivery row id columns; rows
     sharing an id are copies and count once.  Pass ``None`` when the rows are
     known to be unique (for example graphs built from parsed documents).
+
+    The distinct vertex rows, the typed clean edges and the hops are read by
+    most later steps; with ``materialise`` (the default) each is computed
+    once, when first asked for, and written to the checkpoint folder (see
+    :func:`provtypes.operators.lineage.materialise`).
     """
 
     raw_vertices: DataFrame
     raw_edges: DataFrame
     vertex_row_id: str | None = "vrow_id"
     edge_row_id: str | None = "erow_id"
+    materialise: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -65,7 +73,7 @@ class GraphTables:
             v = self.raw_vertices.select(*cols)
             if self.vertex_row_id:
                 v = v.dropDuplicates([self.vertex_row_id])
-            return v
+            return materialise_table(v, "vertices") if self.materialise else v
 
         return self._memo("vertices", build)
 
@@ -116,9 +124,10 @@ class GraphTables:
                 F.col("primitive_type").alias("dst_primitive"),
             )
             src_side = lk.select(*GRAPH, F.col("vertex_id").alias("src"))
-            return self.edges().join(dst_side, [*GRAPH, "dst"], "inner").join(
+            typed = self.edges().join(dst_side, [*GRAPH, "dst"], "inner").join(
                 src_side, [*GRAPH, "src"], "left_semi"
             )
+            return materialise_table(typed, "typed_edges") if self.materialise else typed
 
         return self._memo("typed_edges", build)
 
@@ -178,7 +187,8 @@ class GraphTables:
 
         def build():
             last = self.last_relation().select(*GRAPH, "src", "dst", F.col("rel").alias("hop_rel"))
-            return self.typed_edges().join(last, [*GRAPH, "src", "dst"], "inner")
+            hops = self.typed_edges().join(last, [*GRAPH, "src", "dst"], "inner")
+            return materialise_table(hops, "hops") if self.materialise else hops
 
         return self._memo("hops", build)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from provtypes.functions import render
 from provtypes.operators.graph import GRAPH, GraphTables
+from provtypes.operators.lineage import materialise
 
 VARIANTS = ("NP", "P")
 ORDERS = ("seq", "canonical")
@@ -81,12 +82,15 @@ def one_types_distinct(gt: GraphTables) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def walk_type_steps(gt: GraphTables, max_level: int) -> list[DataFrame]:
+def walk_type_steps(gt: GraphTables, max_level: int, materialise_steps: bool = False) -> list[DataFrame]:
     """Distinct sink-walk types per start vertex for walk lengths 1..max_level.
 
     Element ``j - 1`` of the result has one row per (dataset, graph_id,
     vertex, rels, end_type, end_primitive) for the walks of ``j`` edges, with
     ``ord`` = the smallest edge_seq path (as an array) among its walks.
+    With ``materialise_steps`` each step of two or more edges is written
+    once and the next step is built from the written table, for callers
+    that read every step several times (both variants, several levels).
     """
     if max_level < 1:
         raise ValueError("max_level must be at least 1")
@@ -121,6 +125,8 @@ def walk_type_steps(gt: GraphTables, max_level: int) -> list[DataFrame]:
             .groupBy(*keys)
             .agg(F.min("ord").alias("ord"))
         )
+        if materialise_steps:
+            t = materialise(t, f"walk_types_{len(steps) + 1}")
         steps.append(t)
     return steps
 

@@ -1,7 +1,8 @@
 """Cutting the lineage of iterative plans.
 
 Loops that feed a DataFrame back into itself grow their logical plan every
-round.  When the session names a reliable checkpoint folder (the setting
+round, and tables that many later steps read (the cleaned vertex and edge
+tables) would otherwise be derived again by every step.  When the session names a reliable checkpoint folder (the setting
 ``spark.checkpoint.dir``, shared by the cluster) each round is written there
 with :meth:`DataFrame.checkpoint`, so a lost executor never forces a
 recomputation from the first round.  Without such a folder the round is
@@ -10,6 +11,9 @@ cached instead; Spark then recomputes lost blocks from the lineage.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -32,3 +36,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df):
         return df.checkpoint(eager=True)
     return df.cache()
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and
+    read it back, so later steps scan it (with column pruning) instead of
+    deriving it again; cached instead when the session names no folder."""
+    base = checkpoint_dir(df)
+    if not base:
+        return df.cache()
+    path = os.path.join(base, f"table-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

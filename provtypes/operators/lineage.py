@@ -32,10 +32,11 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and return a DataFrame with a short plan."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    return df.cache()
+    """Materialise ``df`` and return a DataFrame with a short plan: a table
+    written once to the checkpoint folder (one computation, unlike an eager
+    RDD checkpoint, which computes the data again to save it), or a cached
+    copy without such a folder."""
+    return materialise(df, "round")
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:

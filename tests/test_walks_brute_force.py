@@ -105,3 +105,49 @@ def test_greedy_walks_are_complete_walks(spark, corpus):
     cols = ["dataset", "graph_id", "seq1", "seq2", "a", "b", "c", "d"]
     missing = greedy.select(*cols).subtract(complete.select(*cols))
     assert missing.count() == 0
+
+
+def _greedy(edges, k):
+    """Greedy walks of one graph: every pair (e, f) starts a walk; each of the
+    k - 1 passes scans the pair list from the front, appending the second
+    edge of every pair whose first edge equals the walk's last edge (as a
+    src-dst value) and scanning on after it; walks of exactly k edges stay."""
+    import bisect
+
+    edges = sorted(edges)
+    pairs = [(e, f) for e in edges for f in edges if e[2] == f[1]]
+    pairs.sort(key=lambda p: (p[0][0], p[1][0]))
+    where = defaultdict(list)
+    for i, (e, _) in enumerate(pairs):
+        where[(e[1], e[2])].append(i)
+    found = []
+    for e, f in pairs:
+        verts, last = [e[1], e[2], f[2]], (f[1], f[2])
+        for _ in range(k - 1):
+            cursor = -1
+            while len(verts) - 1 <= k:
+                positions = where.get(last, [])
+                j = bisect.bisect_right(positions, cursor)
+                if j == len(positions):
+                    break
+                cursor = positions[j]
+                nxt = pairs[cursor][1]
+                verts.append(nxt[2])
+                last = (nxt[1], nxt[2])
+        if len(verts) - 1 == k:
+            found.append((e[0], f[0], tuple(verts)))
+    return found
+
+
+@pytest.mark.parametrize("corpus", CORPORA)
+def test_greedy_walks_brute_force(spark, corpus):
+    gt = GraphTables.from_folder(spark, os.path.join(data_dir(), corpus))
+    rows = defaultdict(list)
+    for r in gt.clean_edges().select("dataset", "graph_id", "edge_seq", "src", "dst").collect():
+        rows[(r["dataset"], r["graph_id"])].append((r["edge_seq"], r["src"], r["dst"]))
+    want = Counter(
+        (g[0], g[1], s1, s2, *verts) for g, e in rows.items() for s1, s2, verts in _greedy(e, 3)
+    )
+    got = Counter(tuple(r) for r in walks.greedy_walks(gt, 3).select(
+        "dataset", "graph_id", "seq1", "seq2", "a", "b", "c", "d").collect())
+    assert got == want

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from provtypes.operators import features as feat
 from provtypes.operators.graph import GraphTables
 from provtypes.operators.labels import latest_labels
+from provtypes.operators.lineage import materialise
 from provtypes.sources import provdocs
 from provtypes.sources.tables import read_table
 
@@ -61,8 +62,12 @@ def corpus_file_listing(spark: SparkSession, folder: str, ext: str = ".json") ->
 
 
 def document_graphs(records: DataFrame) -> GraphTables:
-    """Graph tables of parsed documents; rows are unique by construction."""
-    return provdocs.graph_tables(records)
+    """Graph tables of parsed documents; rows are unique by construction.
+
+    The records are written once first: both the vertex and the edge table
+    are read from them, and parsing is the costly part of the plan.
+    """
+    return provdocs.graph_tables(materialise(records, "records"))
 
 
 def document_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,35 @@ def test_levels_3_and_4_brute_force(spark, corpus):
     got = features.graph_features(gt, "NP", 4).where(F.col("level") >= 3).collect()
     want = _expected(gt, (3, 4))
     assert Counter({(r["dataset"], r["graph_id"], r["level"], r["feature"]): r["n"] for r in got}) == want
+
+
+@pytest.mark.parametrize("corpus", ["sf0.001", "odd"])
+def test_greedy_level_3_brute_force(spark, corpus):
+    from provtypes.plans import graph_jobs
+    from tests.test_walks_brute_force import _greedy
+
+    folder = os.path.join(data_dir(), corpus)
+    gt = GraphTables.from_folder(spark, folder)
+    kinds, last, rows = {}, {}, defaultdict(list)
+    for r in gt.vertices().select("dataset", "graph_id", "vertex_id", "v_seq", "vrow_id", "type").collect():
+        key, rank = (r["dataset"], r["graph_id"], r["vertex_id"]), (r["v_seq"], r["vrow_id"])
+        if key not in kinds or rank > kinds[key][0]:
+            kinds[key] = (rank, r["type"])
+    for r in gt.clean_edges().select("dataset", "graph_id", "edge_seq", "src", "dst", "rel").collect():
+        g = (r["dataset"], r["graph_id"])
+        rows[g].append((r["edge_seq"], r["src"], r["dst"]))
+        pair = (g, r["src"], r["dst"])
+        if pair not in last or r["edge_seq"] > last[pair][0]:
+            last[pair] = (r["edge_seq"], r["rel"])
+    want = Counter()
+    for g, edges in rows.items():
+        per_vertex = defaultdict(list)
+        for s1, s2, verts in sorted(_greedy(edges, 3)):
+            t = [last[(g, verts[i], verts[i + 1])][1] for i in range(3)] + [kinds[(g[0], g[1], verts[-1])][1]]
+            if t not in per_vertex[verts[0]]:
+                per_vertex[verts[0]].append(t)
+        for types in per_vertex.values():
+            key = str([types[0]]) if len(types) == 1 else str(list(zip(*types)))
+            want[(g[0], g[1], key)] += 1
+    got = Counter({(r["dataset"], r["graph_id"], r["feature"]): r["n"] for r in graph_jobs.graph_features_greedy_k3(spark, folder).collect()})
+    assert got == want

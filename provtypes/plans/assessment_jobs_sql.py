@@ -1,4 +1,4 @@
-"""Reference SQL for the assessment jobs (DuckDB dialect), one statement each
+"""Independent SQL statements of the assessment jobs (DuckDB dialect), one statement each
 over the table ``clf_results`` (and ``prov_docs`` for the output names)."""
 
 _BEST = """

@@ -1,4 +1,4 @@
-"""Reference SQL for the graph-table jobs, as independent statements of what
+"""Independent SQL for the graph-table jobs: statements of what
 each job returns.
 
 Each constant is one SQL statement over the tables ``graph_vertices``,

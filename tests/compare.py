@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB results of reference SQL."""
+"""Comparison of Spark results with DuckDB results of independent SQL statements."""
 
 from __future__ import annotations
 

@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("corpus", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, corpus, name, statement):
+def test_matches_independent_sql(spark, corpus, name, statement):
     folder = os.path.join(data_dir(), corpus)
     assert_same(getattr(jobs, name)(spark, folder), folder, statement)

@@ -280,14 +280,16 @@ def mode_comparison(gt: GraphTables, ks=(2, 3, 4)) -> DataFrame:
 
 def _grow(frontier_seed: DataFrame, step, max_rounds: int) -> DataFrame:
     """Fixed-point loop helper: ``step(known, frontier) -> new rows``; stops when
-    no new rows appear.  Lineage is cut every round."""
+    no new rows appear.  Each round's new rows are materialised once; the
+    known set is the union of those materialised pieces, so its plan is a
+    list of scans and nothing is recomputed or rewritten."""
     known = cut_lineage(frontier_seed)
     frontier = known
     for _ in range(max_rounds):
         new = cut_lineage(step(known, frontier))
         if new.isEmpty():
             return known
-        known = cut_lineage(known.unionByName(new))
+        known = known.unionByName(new)
         frontier = new
     raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
@@ -347,7 +349,7 @@ def max_walk_depth(gt: GraphTables, max_rounds: int = 100000) -> DataFrame:
         )
         if new.isEmpty():
             break
-        settled = cut_lineage(settled.unionByName(new))
+        settled = settled.unionByName(new)
         frontier = new
     unsettled = remaining_deg.where(F.col("deg") > 0).select(*GRAPH).distinct().withColumn("stuck", F.lit(True))
     unreach = verts.join(reach, [*GRAPH, "v"], "left_anti").select(*GRAPH).distinct().withColumn(

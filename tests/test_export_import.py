@@ -43,14 +43,28 @@ def test_provn_export_round_trip(spark, corpus):
 
 
 def test_provn_document_files_in_order(spark, small_dir, scratch_dir):
+    from provtypes.operators import export
+
+    lines = export_jobs.provn_export(spark, small_dir).cache()
     out = os.path.join(scratch_dir, "provn")
-    export_jobs.write_provn_export(spark, small_dir, out)
-    graphs = [os.path.join(out, d, g) for d in os.listdir(out) if d.startswith("dataset=") for g in os.listdir(os.path.join(out, d))]
-    assert graphs
-    for g in graphs[:50]:
-        text = "".join(open(os.path.join(g, p)).read() for p in sorted(os.listdir(g)) if p.startswith("part-"))
-        lines = text.splitlines()
-        assert lines[0] == "document" and lines[-1] == "endDocument"
+    # many range partitions, so the largest graph is split over several part files
+    export.write_documents(lines, out, partitions=16)
+    want = {}
+    for r in lines.orderBy("dataset", "graph_id", "part", "seq").collect():
+        want.setdefault((r["dataset"], r["graph_id"]), []).append(r["line"])
+    got = {}
+    split = 0
+    for d in os.listdir(out):
+        if not d.startswith("dataset="):
+            continue
+        for g in os.listdir(os.path.join(out, d)):
+            folder = os.path.join(out, d, g)
+            parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+            split = max(split, len(parts))
+            text = "".join(open(os.path.join(folder, p)).read() for p in parts)
+            got[(d[len("dataset="):], g[len("graph_id="):])] = text.splitlines()
+    assert got == want
+    assert split > 1
 
 
 @pytest.mark.parametrize("corpus", ["sf0.001", "odd"])

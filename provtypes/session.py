@@ -19,7 +19,10 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
       partitions (a hub vertex with a huge in-degree lands in one reducer
       otherwise);
     * ``shuffle_partitions`` should be sized so a partition fits executor
-      memory at the target scale; adaptive coalescing merges small ones.
+      memory at the target scale; adaptive coalescing merges small ones;
+    * streaming state (every delivered row id, every manifest row) lives in
+      the RocksDB state store, on local disk of the executors and in the
+      checkpoint, rather than on the JVM heap.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -29,6 +32,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
 

@@ -102,12 +102,15 @@ def parser(text: np.ndarray) -> np.ndarray:
     phrase begins with the same character.  Those steps have their sign turned
     (``~state``), so phrases are counted by counting negative steps."""
     table = suffix_automaton(text)
-    first = np.maximum(table[0], 0)
-    return np.where(table < 0, ~first[None, :], table).astype(np.int32)
+    alone = len(table)  # behind a character that the sample lacks: no match goes on
+    first = np.where(table[0] < 0, alone, table[0])
+    table = np.vstack([np.where(table < 0, ~first[None, :], table), ~first[None, :]])
+    table[0] = first
+    return table.astype(np.int32)
 
 
 def phrases(machine: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Number of phrases of every lane.  ``lanes`` has a row for each position
+    """Number of phrases of every lane but its last.  ``lanes`` has a row for each position
     and a column for each lane; class 255 marks places behind the end."""
     flat, state = machine.ravel(), np.zeros(lanes.shape[1], np.int64)
     count = np.zeros(lanes.shape[1], np.int32)

@@ -134,6 +134,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
     picked = marked.where(part < F.when(F.col("label") == 1, share[1]).otherwise(share[0]))
     own = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(picked, "_key")
     rows = materialise(with_features(own, ["_key", "label"], "_text"), "quality-features")
+    if rows.select("label").distinct().count() < 2:
+        return QualityModel(np.zeros(N_FEATURES), 0.0)
     pairs = preference_pairs(rows).select("label", array_to_vector("x").alias("features"))
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs.cache())
     pairs.unpersist()

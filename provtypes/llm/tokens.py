@@ -21,6 +21,8 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,11 @@ FILE_IDS = 4_000_000
 CACHE_WORDS = 800_000
 
 
+def small(word: str) -> str:
+    """``word`` in small letters, each on its own (no final sigma)."""
+    return word.lower() if word.isascii() else "".join(map(str.lower, word))
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
@@ -46,10 +53,17 @@ class WordEncoder:
     apart: then the ids of a text are the ids of its words in a row."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # for small letters between spaces: the same model without the steps
+        # that would leave them as they are
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters or signs
         self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
@@ -65,11 +79,11 @@ class WordEncoder:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn_cores(self, cores: list[str]) -> None:
-        """Ids of words made of letters only, many to a call: each of them ends
-        with the next id that closes a run."""
+        """Ids of words made of small letters only, many to a call: each of them
+        ends with the next id that closes a run."""
         for i in range(0, len(cores), 256):
             part = cores[i : i + 256]
-            ids = self._whole([" ".join(part)])[0]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
             split = np.split(ids, ends[:-1]) if len(ends) == len(part) else self._whole(part)
             self.cores.update(zip(part, split))
@@ -80,9 +94,9 @@ class WordEncoder:
             word = w.decode()
             core = word.rstrip(".,")
             # letters alone are one run, and so are the signs behind them
-            cut.append((core.lower(), word[len(core) :]) if core.isalpha() else (None, word))
+            cut.append((small(core), word[len(core) :]) if core.isalpha() else (None, word))
         new = {c for c, _ in cut if c is not None and c not in self.cores}
-        plain = [c for c in new if c.isalpha()]
+        plain = [c for c in new if c.isalpha() and is_normalized("NFC", c)]
         self._learn_cores(plain)
         odd = list((new - set(plain)) | {t for _, t in cut if t and t not in self.cores})
         self.cores.update(zip(odd, self._whole(odd)))
@@ -109,6 +123,13 @@ class WordEncoder:
         return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, which share its memory of
+    words."""
+    return WordEncoder(path)
+
+
 def file_bytes(keys: list[int], lengths: list[int], ids: np.ndarray) -> bytes:
     """One token file."""
     words, blocks, exceptions = encode(ids.astype(np.uint64))
@@ -143,7 +164,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        encoder, part, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
         def close() -> pa.RecordBatch:

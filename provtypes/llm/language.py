@@ -6,15 +6,16 @@ better the sample predicts the text, the longer the matches, so the language
 that needs the fewest phrases wins.  Longest matches are read off the suffix
 automaton of the sample, whose paths spell exactly its substrings.
 
-The samples are bounded, so the automata are too (see ``SAMPLE_BYTES``); they
-are built one language to a task.  Texts are parsed in lanes of fixed length
-that step through an automaton together as numpy arrays.
+The samples are bounded (see ``SAMPLE_BYTES``), so they are sent to all workers,
+and each worker process builds the automata once.  Texts are parsed in lanes of
+fixed length that step through an automaton together as numpy arrays.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -109,6 +110,12 @@ def parser(text: np.ndarray) -> np.ndarray:
     return table.astype(np.int32)
 
 
+@cache
+def parsers(samples: tuple[bytes, ...]) -> list[np.ndarray]:
+    """The machines of all samples, kept for the tasks of a worker process."""
+    return [parser(np.frombuffer(s, np.uint8)) for s in samples]
+
+
 def phrases(machine: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """Number of phrases of every lane but its last.  ``lanes`` has a row for each position
     and a column for each lane; class 255 marks places behind the end."""
@@ -143,7 +150,7 @@ def phrase_counts(machines: list[np.ndarray], texts: list[bytes]) -> tuple[np.nd
 
 
 def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
-    """``lang, states, machine``: the parser of each language found in ``docs``.
+    """``lang, sample``: reduced text of each language found in ``docs``.
 
     Each language's sample joins excerpts of documents chosen by a hash of the
     key, of the same total length for all languages; rows without text or
@@ -162,11 +169,9 @@ def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", ke
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["place", "data"])
-        sample = reduced(b" ".join(rows.data)[:each])
-        table = parser(sample)
-        return pd.DataFrame({"lang": [rows.lang.iloc[0]], "states": [len(table)], "machine": [table.tobytes()]})
+        return pd.DataFrame({"lang": [rows.lang.iloc[0]], "sample": [reduced(b" ".join(rows.data)[:each]).tobytes()]})
 
-    return picked.groupBy("lang").applyInPandas(build, "lang string, states long, machine binary")
+    return picked.groupBy("lang").applyInPandas(build, "lang string, sample binary")
 
 
 def identify(docs: DataFrame, known: DataFrame, keep: list[str] | None = None, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -179,11 +184,11 @@ def identify(docs: DataFrame, known: DataFrame, keep: list[str] | None = None, k
     phrase makes a language half as likely (0 for ``und``)."""
     learnt = sorted(language_samples(known, text, lang, key).collect())  # bounded by SAMPLE_BYTES
     names = [r["lang"] for r in learnt]
-    shared = docs.sparkSession.sparkContext.broadcast([r["machine"] for r in learnt])
+    samples = tuple(bytes(r["sample"]) for r in learnt)
     rows = docs.select(*(docs[c] for c in keep or [key]), byte_text(F.col(text)).alias("_bytes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machines = [np.frombuffer(m, np.int32).reshape(-1, _CLASSES) for m in shared.value]
+        machines = parsers(samples)
         for b in batches:
             best, score = [], []
             for texts in _blocks(b.column(b.num_columns - 1)):

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 # one CSV field followed by its separator: a quoted field (with "" escapes)
 # or a run of characters without comma or quote
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+# (possessive, so that a field of any length takes constant stack)
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
 
 # columns that keep text; every other column is a count
 TEXT_COLUMNS = ("graph_file", "label")
@@ -75,7 +76,7 @@ def write_tables(files: DataFrame, out_dir: str, fmt: str = "orc", mode: str = "
     ``<out_dir>/<folder>/<name>.<fmt>``, columns in header order.
 
     ``graph_file`` and ``label`` stay strings, every other column is an
-    integer count (null where the cell was empty).  Only the header of each
+    long count (null where the cell was empty).  Only the header of each
     file is brought to the driver, to define its table's columns.
     """
     if fmt not in ("orc", "parquet"):
@@ -90,7 +91,7 @@ def write_tables(files: DataFrame, out_dir: str, fmt: str = "orc", mode: str = "
         part = cells.where((F.col("folder") == h["folder"]) & (F.col("file_name") == h["file_name"]))
         wide = part.groupBy("row_no").pivot("column", cols).agg(F.first("value"))
         typed = [
-            F.col(f"`{c}`").alias(c) if c in TEXT_COLUMNS else F.col(f"`{c}`").cast("int").alias(c) for c in cols
+            F.col(f"`{c}`").alias(c) if c in TEXT_COLUMNS else F.col(f"`{c}`").cast("bigint").alias(c) for c in cols
         ]
         path = os.path.join(out_dir, h["folder"], f"{table_name(h['file_name'])}.{fmt}")
         wide.orderBy("row_no").select(*typed).write.mode(mode).format(fmt).save(path)

@@ -106,4 +106,15 @@ def test_write_reproduced_tables_types(spark, small_dir, scratch_dir):
     t = spark.read.orc(next(iter(written.values())))
     types = dict(t.dtypes)
     assert types["graph_file"] == "string" and types["label"] == "string"
-    assert all(v == "int" for k, v in types.items() if k not in ("graph_file", "label"))
+    assert all(v == "bigint" for k, v in types.items() if k not in ("graph_file", "label"))
+
+
+def test_very_long_csv_field(spark):
+    # made-up file whose header has a key of a megabyte
+    key = "[['usd', 'ent'], " * 60_000 + "]"
+    quoted = '"' + key + ' ""x"""'
+    df = spark.createDataFrame([("f", "x.csv", f"graph_file,{quoted}\nA.json,3\n")], "folder string, file_name string, body string")
+    from provtypes.sources.csv_matrices import csv_cells
+
+    got = {r["column"]: r["value"] for r in csv_cells(df).collect()}
+    assert got == {"graph_file": "A.json", key + ' "x"': "3"}

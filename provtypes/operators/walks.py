@@ -11,13 +11,18 @@ totals so that reports never enumerate the walks they count.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provtypes.operators.graph import GRAPH, GraphTables
 from provtypes.operators.lineage import cut_lineage
 
-VERTEX_NAMES = "abcdefghij"
+
+
+def vertex_names(n: int) -> list[str]:
+    """Column names of the first ``n`` vertices of a walk: a to z, then v26, ..."""
+    return [chr(ord("a") + i) if i < 26 else f"v{i}" for i in range(n)]
 
 
 def edge_pairs(gt: GraphTables) -> DataFrame:
@@ -34,9 +39,9 @@ def sink_walks(gt: GraphTables, k: int) -> DataFrame:
     Columns: seq1..seqk, the k+1 vertices a, b, ..., and r1..rk.  Built from
     the last hop backwards so every intermediate row already ends in a sink.
     """
-    if not 1 <= k < len(VERTEX_NAMES):
-        raise ValueError(f"k must be between 1 and {len(VERTEX_NAMES) - 1}")
-    names = VERTEX_NAMES[: k + 1]
+    if k < 1:
+        raise ValueError("sink walks need k >= 1")
+    names = vertex_names(k + 1)
     w = gt.sink_hops().select(
         *GRAPH,
         F.col("edge_seq").alias(f"seq{k}"),
@@ -54,7 +59,7 @@ def sink_walks(gt: GraphTables, k: int) -> DataFrame:
             F.col("hop_rel").alias(f"r{i}"),
         )
         w = h.join(w, [*GRAPH, names[i]], "inner")
-    cols = [f"seq{i}" for i in range(1, k + 1)] + list(names) + [f"r{i}" for i in range(1, k + 1)]
+    cols = [f"seq{i}" for i in range(1, k + 1)] + names + [f"r{i}" for i in range(1, k + 1)]
     return w.select(*GRAPH, *cols)
 
 
@@ -220,7 +225,7 @@ def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
 
 def greedy_walks(gt: GraphTables, k: int = 3) -> DataFrame:
     """Greedy walks with their vertices as columns a, b, c, ...."""
-    names = VERTEX_NAMES[: k + 1]
+    names = vertex_names(k + 1)
     w = greedy_walks_raw(gt, k)
     return w.select(*GRAPH, "seq1", "seq2", *[F.col("verts")[i].alias(n) for i, n in enumerate(names)])
 
@@ -272,30 +277,89 @@ def mode_comparison(gt: GraphTables, ks=(2, 3, 4)) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("dataset", "k", "complete", "greedy", "graphs_differ")
+    # a dataset without walks of some length has a row of zeros
+    every = gt.clean_edges().select("dataset").distinct().withColumn("k", F.explode(F.array(*map(F.lit, ks))))
+    return every.join(out, ["dataset", "k"], "left").na.fill(0).select("dataset", "k", "complete", "greedy", "graphs_differ")
 
 
 # ------------------------------------------------------------------ depth
 
 
-def _grow(frontier_seed: DataFrame, step, max_rounds: int) -> DataFrame:
+def _grow(frontier_seed: DataFrame, step) -> DataFrame:
     """Fixed-point loop helper: ``step(known, frontier) -> new rows``; stops when
     no new rows appear.  Each round's new rows are materialised once; the
     known set is the union of those materialised pieces, so its plan is a
     list of scans and nothing is recomputed or rewritten."""
     known = cut_lineage(frontier_seed)
     frontier = known
-    for _ in range(max_rounds):
+    while True:
         new = cut_lineage(step(known, frontier))
         if new.isEmpty():
             return known
         known = known.unionByName(new)
         frontier = new
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
 
-def max_walk_depth(gt: GraphTables, max_rounds: int = 100000) -> DataFrame:
-    """Longest sink-terminated walk per graph with at least one clean edge.
+#: Graphs of up to this many edges are measured one to a call, in memory.
+SMALL_GRAPH_EDGES = 300_000
+
+
+def walk_depth(src: list[str], dst: list[str]) -> tuple[int | None, bool]:
+    """Depth and cyclic flag of one graph, in time proportional to its edges.
+
+    Vertices are peeled from the sinks upwards, each after the last of its
+    successors that reach a sink, one edge further from the sinks than that one.
+    """
+    before: dict[str, list[str]] = {}
+    for a, b in set(zip(src, dst)):
+        before.setdefault(b, []).append(a)
+    vertices = {*src, *dst}
+    reach = vertices - set(src)
+    front = list(reach)
+    while front:
+        front = list({a for b in front for a in before.get(b, ())} - reach)
+        reach.update(front)
+    waits: dict[str, int] = {}
+    for b in reach:
+        for a in before.get(b, ()):
+            waits[a] = waits.get(a, 0) + 1
+    front, depth, peeled = list(vertices - set(src)), -1, 0
+    while front:
+        depth, peeled, above = depth + 1, peeled + len(front), []
+        for b in front:
+            for a in before.get(b, ()):
+                waits[a] -= 1
+                if not waits[a]:
+                    above.append(a)
+        front = above
+    stuck = peeled < len(reach)
+    return (None if stuck or depth < 0 else depth), stuck or len(reach) < len(vertices)
+
+
+def max_walk_depth(gt: GraphTables, small: int = SMALL_GRAPH_EDGES) -> DataFrame:
+    """Longest sink-terminated walk per graph with at least one clean edge:
+    ``dataset, graph_id, depth, cyclic``.
+
+    Graphs of at most ``small`` edges, which is nearly all of them, are grouped
+    and measured by :func:`walk_depth`; larger ones are peeled on the cluster."""
+
+    def measure(edges: pd.DataFrame) -> pd.DataFrame:
+        depth, cyclic = walk_depth(edges.src.tolist(), edges.dst.tolist())
+        own = {"dataset": edges.dataset.iloc[0], "graph_id": edges.graph_id.iloc[0], "cyclic": cyclic}
+        return pd.DataFrame([own]).assign(depth=pd.array([depth], "Int32"))
+
+    edges = cut_lineage(gt.clean_edges().select(*GRAPH, "src", "dst").distinct())
+    large = edges.groupBy(*GRAPH).count().where(F.col("count") > small).select(*GRAPH)
+    held = edges.join(large, GRAPH, "left_anti")
+    depths = held.groupBy(*GRAPH).applyInPandas(measure, "dataset string, graph_id string, depth int, cyclic boolean")
+    if large.isEmpty():
+        return depths
+    return depths.unionByName(large_graph_depths(edges.join(large, GRAPH, "left_semi")))
+
+
+def large_graph_depths(e: DataFrame) -> DataFrame:
+    """Depths of graphs given by distinct edges, peeled in rounds over all of
+    them; the number of rounds is the length of the longest walk.
 
     1. ``R``: vertices that reach a sink, by backward breadth-first rounds
        from the sinks.
@@ -309,8 +373,6 @@ def max_walk_depth(gt: GraphTables, max_rounds: int = 100000) -> DataFrame:
     Each round moves only the current frontier; work per round shrinks as
     vertices are settled.
     """
-    e = gt.clean_edges().select(*GRAPH, "src", "dst").distinct()
-    e = cut_lineage(e)
     verts = e.select(*GRAPH, F.col("src").alias("v")).unionByName(
         e.select(*GRAPH, F.col("dst").alias("v"))
     ).distinct()
@@ -323,7 +385,7 @@ def max_walk_depth(gt: GraphTables, max_rounds: int = 100000) -> DataFrame:
         ).distinct()
         return cand.join(known, [*GRAPH, "v"], "left_anti")
 
-    reach = _grow(sinks, reach_step, max_rounds)
+    reach = _grow(sinks, reach_step)
     er = e.join(reach.withColumnRenamed("v", "dst"), [*GRAPH, "dst"], "left_semi")
     out_deg = er.groupBy(*GRAPH, F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
 
@@ -334,8 +396,6 @@ def max_walk_depth(gt: GraphTables, max_rounds: int = 100000) -> DataFrame:
     remaining_deg = cut_lineage(out_deg)
     while True:
         rnd += 1
-        if rnd > max_rounds:
-            raise RuntimeError(f"no fixed point after {max_rounds} rounds")
         done_edges = er.join(frontier.select(*GRAPH, F.col("v").alias("dst")), [*GRAPH, "dst"], "left_semi")
         dec = done_edges.groupBy(*GRAPH, F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
         remaining_deg = cut_lineage(

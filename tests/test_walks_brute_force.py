@@ -151,3 +151,29 @@ def test_greedy_walks_brute_force(spark, corpus):
     got = Counter(tuple(r) for r in walks.greedy_walks(gt, 3).select(
         "dataset", "graph_id", "seq1", "seq2", "a", "b", "c", "d").collect())
     assert got == want
+
+
+def made_up_graphs(spark, edges):
+    """Graph tables of ``(graph_id, src, dst)`` edges between entities."""
+    from provtypes.operators.graph import GraphTables
+
+    ids = sorted({(g, v) for g, a, b in edges for v in (a, b)})
+    vertices = spark.createDataFrame([("d", g, i, v, "ent", None) for i, (g, v) in enumerate(ids)], "dataset string, graph_id string, v_seq long, vertex_id string, type string, primitive_type string")
+    rows = spark.createDataFrame([("d", g, i, a, b, "der") for i, (g, a, b) in enumerate(edges)], "dataset string, graph_id string, edge_seq long, src string, dst string, rel string")
+    return GraphTables(vertices, rows, vertex_row_id=None, edge_row_id=None)
+
+
+@pytest.mark.parametrize("small", [0, 10_000])
+def test_depth_of_made_up_graphs(spark, small):
+    edges = [("line", "a", "b"), ("line", "b", "c"), ("line", "a", "c")]
+    edges += [("loop", "a", "a")] + [("apart", "a", "b"), ("apart", "x", "y"), ("apart", "y", "x")]
+    edges += [("open", "a", "b"), ("open", "b", "a"), ("open", "b", "c")]
+    got = {r["graph_id"]: (r["depth"], r["cyclic"]) for r in walks.max_walk_depth(made_up_graphs(spark, edges), small).collect()}
+    assert got == {"line": (2, False), "loop": (None, True), "apart": (1, True), "open": (None, True)}
+
+
+def test_depth_of_a_long_chain_and_rows_of_zeros(spark):
+    gt = made_up_graphs(spark, [("chain", f"v{i:05}", f"v{i + 1:05}") for i in range(5000)])
+    assert [r["depth"] for r in walks.max_walk_depth(gt).collect()] == [5000]
+    short = made_up_graphs(spark, [("one", "a", "b")])
+    assert sorted(tuple(r) for r in walks.mode_comparison(short, (2, 3)).collect()) == [("d", 2, 0, 0, 0), ("d", 3, 0, 0, 0)]

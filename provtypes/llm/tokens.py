@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -37,7 +38,9 @@ from provtypes.llm.text import byte_text, pieces
 MAGIC = b"TOKS8B\x00\x01"
 #: Ids after which a file is closed (a longer document still stays whole).
 FILE_IDS = 4_000_000
-#: Words whose ids a task remembers.
+#: Bytes of text encoded at once.
+BATCH_BYTES = 4 << 20
+#: Words whose ids a worker remembers.
 CACHE_WORDS = 800_000
 
 
@@ -71,12 +74,12 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.numbers: dict[bytes, int] = {}
-        self.cores: dict[str, np.ndarray] = {}
+        self.cores: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn_cores(self, cores: list[str]) -> None:
         """Ids of words made of small letters only, many to a call: each of them
@@ -84,8 +87,9 @@ class WordEncoder:
         for i in range(0, len(cores), 256):
             part = cores[i : i + 256]
             ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            split = np.split(ids, ends[:-1]) if len(ends) == len(part) else self._whole(part)
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            line = ids.tobytes()
+            split = [line[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(part) else self._whole(part)
             self.cores.update(zip(part, split))
 
     def _learn(self, words: list[bytes]) -> None:
@@ -94,22 +98,23 @@ class WordEncoder:
             word = w.decode()
             core = word.rstrip(".,")
             # letters alone are one run, and so are the signs behind them
-            cut.append((small(core), word[len(core) :]) if core.isalpha() else (None, word))
-        new = {c for c, _ in cut if c is not None and c not in self.cores}
+            cut.append((small(core), word[len(core) :]) if core.isalpha() else ("", word))
+        new = {c for c, _ in cut if c not in self.cores}
         plain = [c for c in new if c.isalpha() and is_normalized("NFC", c)]
         self._learn_cores(plain)
-        odd = list((new - set(plain)) | {t for _, t in cut if t and t not in self.cores})
+        odd = list((new - set(plain)) | {t for _, t in cut if t not in self.cores})
         self.cores.update(zip(odd, self._whole(odd)))
-        none = np.empty(0, np.uint32)
-        found = [np.concatenate((self.cores[c] if c is not None else none, self.cores[t] if t else none)) for c, t in cut]
-        self.ids = np.concatenate((self.ids, *found))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])))
-
-    def encode(self, data: bytes) -> np.ndarray:
-        """Ids of a text given as UTF-8 bytes."""
-        return np.concatenate([self._encode(p.split()) for p in pieces(data)])
-
-    def _encode(self, words: list[bytes]) -> np.ndarray:
+        found = [self.cores[c] + self.cores[t] for c, t in cut]
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), np.uint32)))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(list(map(len, found))) // 4))
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text given as UTF-8 bytes; new words of all texts are
+        looked up together."""
+        if len(texts) == 1 and len(parts := list(pieces(texts[0], BATCH_BYTES))) > 1:
+            return [np.concatenate([self.encode([p])[0] for p in parts])]
+        lists = [t.split() for t in texts]
+        words = list(chain.from_iterable(lists))
         if len(self.numbers) > CACHE_WORDS:
             self._forget()
         numbers = self.numbers
@@ -120,7 +125,9 @@ class WordEncoder:
         at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         first = self.starts[at]
         size = self.starts[at + 1] - first
-        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        ids = self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        ends = np.concatenate(([0], np.cumsum(size)))[np.cumsum([len(x) for x in lists])]
+        return np.split(ids, ends[:-1])
 
 
 @cache
@@ -150,6 +157,22 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers[:n_docs], numbers[n_docs : 2 * n_docs], ids
 
 
+def _together(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Keys and texts of a batch in groups of at most BATCH_BYTES; a longer text
+    is a group of its own."""
+    keys, texts, size = [], [], 0
+    for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
+        text = t.as_py()
+        if texts and size + len(text) > BATCH_BYTES:
+            yield keys, texts
+            keys, texts, size = [], [], 0
+        keys.append(k)
+        texts.append(text)
+        size += len(text)
+    if texts:
+        yield keys, texts
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Writes the ids of all texts in ascending ``key`` order, each document
     closed by ``end_id``, to token files in the new folder ``folder``, which
@@ -176,13 +199,14 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
             return pa.RecordBatch.from_pylist([{"file": name, "documents": len(keys), "ids": size}])
 
         for b in batches:
-            for k, t in zip(b.column(0).to_pylist(), b.column(1)):
-                keys.append(k)
-                ids.append(np.append(encoder.encode(t.as_py()), np.uint32(end_id)))
-                size += len(ids[-1])
-                if size >= FILE_IDS:
-                    yield close()
-                    keys, ids, size, number = [], [], 0, number + 1
+            for own, texts in _together(b):
+                for k, x in zip(own, encoder.encode(texts)):
+                    keys.append(k)
+                    ids.append(np.append(x, np.uint32(end_id)))
+                    size += len(ids[-1])
+                    if size >= FILE_IDS:
+                        yield close()
+                        keys, ids, size, number = [], [], 0, number + 1
         if keys:
             yield close()
 

@@ -152,4 +152,4 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None,
     out = f"{checkpoint_dir(docs)}/tokens-{uuid.uuid4().hex}"
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     materialise(tokens.write_tokens(docs, out, path, end_id), "token-files")
-    return tokens.read_tokens(spark, out).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+    return tokens.read_tokens(spark, out, with_ids=False).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")

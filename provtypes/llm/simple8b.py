@@ -25,12 +25,23 @@ PAYLOAD = np.uint64((1 << 60) - 1)
 
 def _bits(numbers: np.ndarray) -> np.ndarray:
     """Bits that each number needs, at least 1; 61 for escapes."""
+    need = SMALL[np.minimum(numbers, len(SMALL) - 1)]
+    large = np.flatnonzero(numbers >= len(SMALL))
+    need[large] = _compared(numbers[large])
+    return need
+
+
+def _compared(numbers: np.ndarray) -> np.ndarray:
     need = np.ones(len(numbers), np.uint8)
     for width in sorted(set(WIDTHS.tolist())):
         need[numbers >> np.uint64(width) > 0] = width + 1
     return need
 
 
+#: Bits of the numbers below 65,536, among which most token ids are.
+SMALL = _compared(np.arange(1 << 16, dtype=np.uint64))
+
+
 def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes an array of uint64: the words, the first word of each block with
     the number of words behind the last one, and the exceptions."""
@@ -49,7 +60,7 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             half *= 2
         widest[count] = _wider(widest[half], count - half)
         s = int(np.flatnonzero(COUNTS == count)[0])
-        choice[widest[count] <= WIDTHS[s]] = s
+        np.copyto(choice, s, where=widest[count] <= WIDTHS[s])
     place = np.arange(0, n, BLOCK)
     stop = np.minimum(place + BLOCK, n)
     lanes, block, words, first, used = place.copy(), np.arange(len(place)), [], [], []
@@ -73,8 +84,10 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = selector.astype(np.uint64) << np.uint64(60)
     for s in range(1, len(COUNTS)):
         mine = np.flatnonzero(selector == s)
+        start, payload = at[mine], np.zeros(len(mine), np.uint64)
         for i in range(COUNTS[s]):
-            coded[mine] |= numbers[at[mine] + i] << np.uint64(i * WIDTHS[s])
+            payload |= numbers[start + i] << np.uint64(i * WIDTHS[s])
+        coded[mine] |= payload
     escaped = np.flatnonzero(selector == 0)
     coded[escaped] |= np.arange(len(escaped), dtype=np.uint64)
     starts = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(place)))))

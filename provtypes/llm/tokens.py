@@ -49,6 +49,19 @@ def small(word: str) -> str:
     return word.lower() if word.isascii() else "".join(map(str.lower, word))
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up, and lists
+    the ones that are ``new``."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
@@ -73,7 +86,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.numbers = Numbers()
         self.cores: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
@@ -93,18 +106,24 @@ class WordEncoder:
             self.cores.update(zip(part, split))
 
     def _learn(self, words: list[bytes]) -> None:
-        cut = []
-        for w in words:
-            word = w.decode()
+        # letters alone are one run, and so are the signs behind them
+        # (two flat lists: millions of pairs would keep the garbage collector busy)
+        cores, tails = [], []
+        for word in map(bytes.decode, words):
             core = word.rstrip(".,")
-            # letters alone are one run, and so are the signs behind them
-            cut.append((small(core), word[len(core) :]) if core.isalpha() else ("", word))
-        new = {c for c, _ in cut if c not in self.cores}
+            if core.isalpha():
+                cores.append(small(core))
+                tails.append(word[len(core) :])
+            else:
+                cores.append("")
+                tails.append(word)
+        known = self.cores
+        new = set(cores).difference(known)
         plain = [c for c in new if c.isalpha() and is_normalized("NFC", c)]
         self._learn_cores(plain)
-        odd = list((new - set(plain)) | {t for _, t in cut if t not in self.cores})
-        self.cores.update(zip(odd, self._whole(odd)))
-        found = [self.cores[c] + self.cores[t] for c, t in cut]
+        odd = list(new.difference(plain) | set(tails).difference(known))
+        known.update(zip(odd, self._whole(odd)))
+        found = [known[c] + known[t] for c, t in zip(cores, tails)]
         self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), np.uint32)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(list(map(len, found))) // 4))
 
@@ -117,12 +136,10 @@ class WordEncoder:
         words = list(chain.from_iterable(lists))
         if len(self.numbers) > CACHE_WORDS:
             self._forget()
-        numbers = self.numbers
-        new = [w for w in dict.fromkeys(words) if w not in numbers]
-        if new:
-            self._learn(new)
-            numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
         first = self.starts[at]
         size = self.starts[at + 1] - first
         ids = self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
@@ -215,10 +232,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     return rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, "file string, documents long, ids long")
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """``key, start, n_tokens, ids_crc32, ids`` of every document in the token
     files of ``folder``: the ids of all documents before it, its own number of
-    ids, and their checksum as little-endian 32-bit numbers."""
+    ids, and their checksum as little-endian 32-bit numbers.  Without
+    ``with_ids`` the ids are decoded and summed up, but not returned."""
+    columns = ["key", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -228,18 +247,19 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 for i in range(0, len(keys), 1000):
                     a, z = ends[i] - lengths[i], ends[min(i + 1000, len(keys)) - 1]
                     own = np.split(ids[a:z].astype("<u4"), ends[i : i + 1000][:-1] - a)
+                    listed = [pa.ListArray.from_arrays(np.append(0, ends[i : i + 1000] - a).astype(np.int32), ids[a:z].astype(np.int64))] if with_ids else []
                     yield pa.RecordBatch.from_arrays([
                         pa.array([name] * len(own)), pa.array(keys[i : i + 1000]), pa.array((ends - lengths)[i : i + 1000]), pa.array(lengths[i : i + 1000]),
                         pa.array([zlib.crc32(x.tobytes()) for x in own], pa.int64()),
-                        pa.ListArray.from_arrays(np.append(0, ends[i : i + 1000] - a).astype(np.int32), ids[a:z].astype(np.int64)),
-                    ], ["file", "key", "at", "n_tokens", "ids_crc32", "ids"])
+                        *listed,
+                    ], ["file", "key", "at", "n_tokens", "ids_crc32"] + ["ids"] * with_ids)
 
     name = F.element_at(F.split("path", "/"), -1)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "ids-*.tok").load(folder)
     rows = files.select(name.alias("file"), "content").mapInArrow(
-        run, "file string, key long, at long, n_tokens long, ids_crc32 long, ids array<long>"
+        run, "file string, key long, at long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
     )
     # one row for each file, from the names alone
     before = F.sum(F.regexp_extract("file", r"-(\d+)\.tok$", 1).cast("long")).over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select(name.alias("file")).select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    return rows.join(starts, "file").select("key", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32", "ids")
+    return rows.join(starts, "file").withColumn("start", F.col("before") + F.col("at")).select(*columns)

@@ -7,7 +7,7 @@ matrix (one column per vocabulary feature) are derived from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provtypes.operators import ktypes
@@ -114,6 +114,56 @@ def label_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def level_ceiling(features: DataFrame, labels: DataFrame, max_level: int = 2) -> DataFrame:
+    """The accuracy that no classifier can exceed with features up to a level.
+
+    Labelled graphs of a dataset and variant with equal features and counts
+    cannot be told apart, so at best all of them get their commonest label.
+    ``labels`` holds ``dataset, graph_id, label``.  Per ``max_level`` from 0:
+    labelled graphs, distinct ``structures``, graphs ``alone`` in theirs, the
+    most that can be ``best_right`` and their share, ``ceiling``.
+    """
+    key = ["dataset", "variant", "max_level"]
+    cells = F.array_sort(F.collect_list(F.struct("level", "feature", "n")))
+    up_to = lambda m: F.sha2(F.to_json(F.filter("cells", lambda c: c["level"] <= m)), 256)
+    structures = features.groupBy(*GRAPH, "variant").agg(cells.alias("cells")).select(
+        *GRAPH, "variant", F.posexplode(F.array(*[up_to(m) for m in range(max_level + 1)])).alias("max_level", "structure")
+    )
+    by_label = structures.join(labels, GRAPH).groupBy(*key, "structure", "label").agg(F.count(F.lit(1)).alias("n"))
+    by_structure = by_label.groupBy(*key, "structure").agg(F.sum("n").alias("n"), F.max("n").alias("best"))
+    return by_structure.groupBy(*key).agg(
+        F.sum("n").alias("graphs"),
+        F.count(F.lit(1)).alias("structures"),
+        F.count_if(F.col("n") == 1).alias("alone"),
+        F.sum("best").alias("best_right"),
+    ).withColumn("ceiling", F.col("best_right") / F.col("graphs"))
+
+
+def vocabulary_growth(features: DataFrame, arrivals: DataFrame, max_level: int = 2) -> DataFrame:
+    """Features per arrival day, and how many of them are new that day.
+
+    ``arrivals`` holds ``dataset, graph_id, day`` of every graph.  One row per
+    dataset, day with a graph, variant and level up to ``max_level``:
+    ``documents`` and distinct ``features`` of the day, ``new_features`` that
+    no earlier day has, and the ``vocabulary`` up to and including the day.
+    """
+    key = ["dataset", "variant", "level"]
+    seen = features.join(arrivals, GRAPH).select(*key, "feature", "day").distinct()
+    first = F.min("day").over(Window.partitionBy(*key, "feature"))
+    daily = seen.withColumn("first", first).groupBy(*key, "day").agg(
+        F.count(F.lit(1)).alias("features"), F.count_if(F.col("day") == F.col("first")).alias("new_features")
+    )
+    days = (
+        arrivals.groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("documents"))
+        .withColumn("variant", F.explode(F.array(*map(F.lit, ktypes.VARIANTS))))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(max_level))))
+    )
+    return days.join(daily, [*key, "day"], "left").na.fill(0, ["features", "new_features"]).select(
+        *key, "day", "documents", "features", "new_features",
+        F.sum("new_features").over(Window.partitionBy(*key).orderBy("day")).alias("vocabulary"),
+    )
+
+
 def approx_vocab_size(features: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct features per (dataset, variant, level) by HyperLogLog++,
     with the exact number of graphs carrying a feature at that level.
@@ -134,8 +184,6 @@ def top_features(features: DataFrame, k: int = 20) -> DataFrame:
     vocabulary feature, which is small however many graphs there are; the
     rank then runs over that vocabulary only.  The limit is the report.
     """
-    from pyspark.sql import Window
-
     totals = features.groupBy("dataset", "variant", "feature").agg(F.sum("n").alias("est_total"))
     w = Window.partitionBy("dataset", "variant").orderBy(F.desc("est_total"), F.asc("feature"))
     return (

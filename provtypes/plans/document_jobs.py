@@ -76,6 +76,22 @@ def document_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.features_by_variant(document_graphs(records), 2)
 
 
+def feature_drift_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of the feature vocabulary per arrival day (UTC) of documents, to
+    see when new structures appear.  Every accepted delivery counts, also one
+    that a later delivery replaced, as a graph of its own."""
+    parsed = provdocs.parse_documents(_docs(spark, folder)).withColumn("graph_id", F.col("doc_row").cast("string"))
+    since_epoch = F.floor(F.unix_seconds("arrived_at") / 86400).cast("int")
+    accepted = materialise(
+        parsed.where(F.col("reason").isNull()).select(
+            "dataset", "graph_id", "reason", "records", F.date_add(F.lit("1970-01-01").cast("date"), since_epoch).alias("day")
+        ),
+        "deliveries",
+    )
+    features = feat.features_by_variant(document_graphs(provdocs.records_of(accepted)), 2)
+    return feat.vocabulary_growth(features, accepted.select("dataset", "graph_id", "day"))
+
+
 def generate_training_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled level-2 feature maps of the latest accepted documents.
 

@@ -180,6 +180,13 @@ def feature_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return feat.label_counts(labelled_feature_matrix(spark, folder))
 
 
+def level_accuracy_ceiling(spark: SparkSession, folder: str) -> DataFrame:
+    """The best accuracy that features up to level 0, 1 and 2 allow, per dataset
+    and variant: tells which level is worth training on."""
+    labels = latest_labels(read_table(spark, folder, "graph_labels")).select("dataset", "graph_id", "label")
+    return feat.level_ceiling(_both_variants(spark, folder), labels)
+
+
 # --------------------------------------------------------------------- walks
 
 

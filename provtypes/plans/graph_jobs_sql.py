@@ -216,6 +216,16 @@ lg AS (SELECT dataset, variant, label, count(DISTINCT graph_id) AS label_graphs
 SELECT lf.dataset, lf.variant, lf.label, lf.feature, count(*) AS graphs, sum(lf.n)::BIGINT AS total, lg.label_graphs
 FROM lf JOIN lg USING (dataset, variant, label) GROUP BY lf.dataset, lf.variant, lf.label, lf.feature, lg.label_graphs"""
 
+LEVEL_ACCURACY_CEILING = f"""{_BOTH}, {_LATEST},
+g AS (SELECT f.dataset, f.graph_id, f.variant, lab.label, m.max_level,
+             coalesce(list((f.feature, f.n) ORDER BY f.feature, f.n) FILTER (WHERE f.level <= m.max_level), []) AS structure
+      FROM f JOIN lab ON lab.dataset = f.dataset AND lab.graph_id = f.graph_id, (VALUES (0), (1), (2)) m(max_level) GROUP BY ALL),
+s AS (SELECT dataset, variant, max_level, structure, sum(n) AS n, max(n) AS best
+      FROM (SELECT dataset, variant, max_level, structure, label, count(*) AS n FROM g GROUP BY ALL) GROUP BY ALL)
+SELECT dataset, variant, max_level, sum(n)::BIGINT AS graphs, count(*) AS structures, count(*) FILTER (WHERE n = 1) AS alone,
+       sum(best)::BIGINT AS best_right, sum(best) / sum(n) AS ceiling
+FROM s GROUP BY ALL"""
+
 LABEL_MANIFEST_LATEST = f"""WITH {_LATEST}
 SELECT dataset, graph_file, graph_id, label, versions FROM lab"""
 

@@ -36,6 +36,7 @@ CASES = [
     ("feature_map", sql.FEATURE_MAP),
     ("labelled_feature_matrix", sql.LABELLED_FEATURE_MATRIX),
     ("feature_label_counts", sql.FEATURE_LABEL_COUNTS),
+    ("level_accuracy_ceiling", sql.LEVEL_ACCURACY_CEILING),
     ("label_coverage_check", sql.LABEL_COVERAGE_CHECK),
     ("label_manifest_latest", sql.LABEL_MANIFEST_LATEST),
     ("filename_normalise", sql.FILENAME_NORMALISE),

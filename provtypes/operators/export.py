@@ -19,26 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provtypes.operators.graph import GRAPH
+from provtypes.sources.provdocs import ELEMENT_CODES, OTHER_EDGE, OTHER_VERTEX, RELATION_CODES
 
-# short relation code -> PROV-N keyword, and short kind code -> keyword
-RELATION_KEYWORDS = {
-    "usd": "used",
-    "gen": "wasGeneratedBy",
-    "der": "wasDerivedFrom",
-    "wib": "wasInformedBy",
-    "waw": "wasAssociatedWith",
-    "att": "wasAttributedTo",
-    "inf": "wasInfluencedBy",
-    "wsb": "wasStartedBy",
-    "web": "wasEndedBy",
-    "inv": "wasInvalidatedBy",
-    "del": "actedOnBehalfOf",
-    "alt": "alternateOf",
-    "spe": "specializationOf",
-    "men": "mentionOf",
-    "mem": "hadMember",
-}
-ELEMENT_KEYWORDS = {"ent": "entity", "act": "activity", "agt": "agent"}
+# short code -> PROV-N keyword
+RELATION_KEYWORDS = {code: keyword for keyword, code in RELATION_CODES.items()}
+ELEMENT_KEYWORDS = {code: keyword for keyword, code in ELEMENT_CODES.items()}
 
 # order of the sections of a document
 HEAD, PREFIX, ELEMENT, RELATION, TAIL = 0, 1, 2, 3, 4
@@ -66,7 +51,8 @@ def _attrs(*parts: Column) -> Column:
 
 
 def element_lines(vertices: DataFrame) -> DataFrame:
-    """One record per vertex row; rows without a kind have no PROV-N form and are left out."""
+    """One record per vertex row.  PROV-N has no element without a kind or of
+    another kind; such rows become ``vertex(id)`` or ``vertex(id,kind)``."""
     kw = _lookup(ELEMENT_KEYWORDS)[F.col("type")]
     attrs = _attrs(
         F.when(F.col("primitive_type").isNotNull(), F.concat(F.lit("prov:type = '"), F.col("primitive_type"), F.lit("'"))),
@@ -81,22 +67,25 @@ def element_lines(vertices: DataFrame) -> DataFrame:
             F.coalesce(_time(F.col("ended_at")), F.lit("-")),
             attrs,
         ),
-    ).otherwise(F.concat_ws(",", F.col("vertex_id"), attrs))
-    return vertices.where(kw.isNotNull()).select(
+    ).otherwise(F.concat_ws(",", F.col("vertex_id"), F.when(kw.isNull(), F.col("type")), attrs))
+    return vertices.select(
         *GRAPH,
         F.lit(ELEMENT).alias("part"),
         F.col("v_seq").alias("seq"),
-        F.concat(kw, F.lit("("), args, F.lit(")")).alias("line"),
+        F.concat(F.coalesce(kw, F.lit(OTHER_VERTEX)), F.lit("("), args, F.lit(")")).alias("line"),
     )
 
 
 def relation_lines(edges: DataFrame) -> DataFrame:
-    """One record per edge row: ``keyword(src,dst[,time][,[prov:type = ...]])``."""
-    kw = F.coalesce(_lookup(RELATION_KEYWORDS)[F.col("rel")], F.col("rel"))
+    """One record per edge row: ``keyword(src,dst[,time][,[prov:type = ...]])``.
+    A missing end is ``-``.  Rows without a relation or with another one become
+    ``edge(src,dst,relation[,time])``, with ``-`` for none."""
+    kw = _lookup(RELATION_KEYWORDS)[F.col("rel")]
     args = F.concat_ws(
         ",",
-        F.col("src"),
-        F.col("dst"),
+        F.coalesce("src", F.lit("-")),
+        F.coalesce("dst", F.lit("-")),
+        F.when(kw.isNull(), F.coalesce("rel", F.lit("-"))),
         _time(F.col("at")),
         F.when(F.col("prov_type").isNotNull(), _type_attr(F.col("prov_type"))),
     )
@@ -104,7 +93,7 @@ def relation_lines(edges: DataFrame) -> DataFrame:
         *GRAPH,
         F.lit(RELATION).alias("part"),
         F.col("edge_seq").alias("seq"),
-        F.concat(kw, F.lit("("), args, F.lit(")")).alias("line"),
+        F.concat(F.coalesce(kw, F.lit(OTHER_EDGE)), F.lit("("), args, F.lit(")")).alias("line"),
     )
 
 

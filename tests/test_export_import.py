@@ -31,15 +31,36 @@ def test_provn_export_round_trip(spark, corpus):
     delivered = spark.createDataFrame(rows, "doc_row long, dataset string, file_name string, format string, body string, arrived_at timestamp")
     records, quarantine = provdocs.ingest(delivered)
     assert quarantine.count() == 0
-    got_v = provdocs.document_vertices(records).select("dataset", "graph_id", "id", "type", "primitive_type")
+    got_v = provdocs.document_vertices(records, others=True).select("dataset", "graph_id", "id", "type", "primitive_type")
     want_v = (
-        read_table(spark, folder, "graph_vertices").dropDuplicates(["vrow_id"]).where(F.col("type").isNotNull())
+        read_table(spark, folder, "graph_vertices").dropDuplicates(["vrow_id"])
         .select("dataset", "graph_id", F.col("vertex_id").alias("id"), "type", "primitive_type")
     )
-    assert sorted(got_v.collect()) == sorted(want_v.collect())
-    got_e = provdocs.document_edges(records).select("dataset", "graph_id", "src", "dst", "rel")
+    assert sorted(got_v.collect(), key=repr) == sorted(want_v.collect(), key=repr)
+    got_e = provdocs.document_edges(records, others=True).select("dataset", "graph_id", "src", "dst", "rel")
     want_e = read_table(spark, folder, "graph_edges").dropDuplicates(["erow_id"]).select("dataset", "graph_id", "src", "dst", "rel")
-    assert sorted(got_e.collect()) == sorted(want_e.collect())
+    assert sorted(got_e.collect(), key=repr) == sorted(want_e.collect(), key=repr)
+
+
+def test_codes_outside_the_standard_survive_the_export(spark):
+    # made-up rows: a vertex without a kind, one of another kind, edges likewise
+    from provtypes.operators import export
+
+    v = spark.createDataFrame(
+        [("x", "g", 1, "a", None, "x:T", None, None, None), ("x", "g", 2, "b", "plan", None, None, None, None)],
+        "dataset string, graph_id string, v_seq long, vertex_id string, type string, primitive_type string, started_at timestamp, ended_at timestamp, vote_value int",
+    )
+    e = spark.createDataFrame(
+        [("x", "g", 1, "a", "b", None, None, None), ("x", "g", 2, "b", "a", "cites", None, datetime.datetime(2024, 1, 1))],
+        "dataset string, graph_id string, edge_seq long, src string, dst string, rel string, prov_type string, at timestamp",
+    )
+    body = "\n".join(r["line"] for r in export.provn_lines(v, e).orderBy("part", "seq").collect())
+    docs = spark.createDataFrame([(1, "x", "g.provn", "provn", body, datetime.datetime(2024, 1, 1))], "doc_row long, dataset string, file_name string, format string, body string, arrived_at timestamp")
+    records, rejected = provdocs.ingest(docs)
+    assert rejected.count() == 0
+    assert provdocs.document_vertices(records).isEmpty() and provdocs.document_edges(records).isEmpty()
+    assert [tuple(r) for r in provdocs.document_vertices(records, others=True).orderBy("v_seq").select("id", "type", "primitive_type").collect()] == [("a", None, "x:T"), ("b", "plan", None)]
+    assert [tuple(r) for r in provdocs.document_edges(records, others=True).orderBy("edge_seq").select("src", "dst", "rel").collect()] == [("a", "b", None), ("b", "a", "cites")]
 
 
 def test_provn_document_files_in_order(spark, small_dir, scratch_dir):

@@ -107,12 +107,12 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- search
 
 
-def related_documents(spark: SparkSession, folder: str, k: int = 10, words: int = 24) -> DataFrame:
+def related_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten documents most related to each document whose id is divisible by
-    100, by BM25 on its 24 most telling words: ``query_id, rank, doc_id, score``."""
+    100, by BM25 on all its words: ``query_id, rank, doc_id, score``."""
     docs = read_table(spark, folder, "documents")
     queries = docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
-    return search.search(docs, queries, k, most=words)
+    return search.search(docs, queries, k)
 
 
 # ------------------------------------------------------------- contamination

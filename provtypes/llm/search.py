@@ -9,6 +9,10 @@ Within a shard a query walks its posting lists document by document.  Postings
 lie in blocks that know their largest contribution.  A document is looked at
 only if the lists that may hold it can together beat the worst of the current
 best k; if the blocks it would lie in cannot, all of them are skipped at once.
+
+The bounds of hundreds of words together beat nearly every document's score, so
+a query of many words, such as a whole document, skips nothing that way.  Its
+posting lists are added up for all documents of the shard instead.
 """
 
 from __future__ import annotations
@@ -17,9 +21,11 @@ import heapq
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +33,13 @@ from provtypes.llm.text import byte_text, pieces
 from provtypes.operators.lineage import materialise
 
 K1, B = 1.2, 0.75
-#: Text bytes of a shard, postings of a block, queries broadcast at a time.
+#: Text bytes of a shard, postings of a block.
 SHARD_BYTES = 12 << 20
 POSTINGS = 64
-QUERY_BLOCK = 50_000
+#: Queries broadcast at a time, and words in them.
+QUERY_BLOCK, QUERY_WORDS = 50_000, 2_000_000
+#: Queries of more words have their posting lists added up.
+MANY_WORDS = 24
 
 #: Letters and digits stay, A-Z become small, other ASCII signs part words.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -89,6 +98,26 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return rows.mapInArrow(run, _INDEX)
 
 
+class Queries(NamedTuple):
+    """Queries in few arrays: query ``i`` has the words ``words[at[j]]`` with the
+    weights ``weights[j]`` for ``j`` from ``ends[i - 1]`` to ``ends[i]``."""
+
+    keys: list[int]
+    ends: list[int]
+    at: np.ndarray
+    weights: np.ndarray
+    words: list[str]
+
+    @classmethod
+    def collect(cls, terms: DataFrame) -> Queries:
+        """The rows of :func:`query_terms`."""
+        rows = terms.select("key", "terms.term", "terms.weight").toArrow()
+        word, weight = rows["term"].combine_chunks(), rows["weight"].combine_chunks()
+        coded = word.flatten().dictionary_encode()
+        ends = np.cumsum(pc.list_value_length(word).to_numpy(zero_copy_only=False)).tolist()
+        return cls(rows["key"].to_pylist(), ends, coded.indices.to_numpy(), weight.flatten().to_numpy(), coded.dictionary.to_pylist())
+
+
 class ShardSearch:
     """One shard, ready to be searched with given global statistics."""
 
@@ -96,22 +125,32 @@ class ShardSearch:
         self.keys = row["keys"]
         df = np.array(row["df"], np.int64)
         self.number = dict(zip(row["terms"], range(len(df))))
-        self.ends = np.cumsum(df)
+        self.ends = np.append(0, np.cumsum(df)).tolist()
         self.docs = np.frombuffer(row["docs"], np.int32)
         tf = np.frombuffer(row["tf"], np.int32).astype(np.float64)
         norm = K1 * (1 - B + B * np.array(row["lengths"], np.float64) / max(mean_length, 1e-9))
         self.gain = tf * (K1 + 1) / (tf + norm[self.docs])
 
-    def _list(self, term: str, weight: float) -> PostingList | None:
-        n = self.number.get(term)
-        if n is None:
-            return None
-        own = slice(int(self.ends[n - 1]) if n else 0, int(self.ends[n]))
-        return PostingList(self.docs[own].tolist(), self.gain[own] * weight)
-
-    def best(self, terms: list[tuple[str, float]], k: int) -> list[tuple[float, int]]:
-        """The k best ``(score, key)``; of equal scores the smaller key."""
-        lists = [p for t, w in terms if (p := self._list(t, w))]
+    def search(self, queries: Queries, k: int) -> Iterator[list[tuple[float, int]]]:
+        """For each query the k best ``(score, key)``; of equal scores the smaller key."""
+        number = np.fromiter((self.number.get(w, -1) for w in queries.words), np.int64, len(queries.words))
+        for start, end in zip([0, *queries.ends], queries.ends):
+            own = number[queries.at[start:end]]
+            there = own >= 0
+            lists = [slice(self.ends[n], self.ends[n + 1]) for n in own[there].tolist()]
+            best = self._best_of_sums if end - start > MANY_WORDS else self._best_by_bounds
+            yield best(lists, queries.weights[start:end][there], k) if lists else []
+
+    def _best_of_sums(self, own: list[slice], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        # each document's gains are added in the order of the query's words, so copies score alike
+        gains = np.concatenate([self.gain[s] for s in own]) * np.repeat(weights, [s.stop - s.start for s in own])
+        score = np.bincount(np.concatenate([self.docs[s] for s in own]), gains)
+        floor = np.partition(score, -k)[-k] if k < len(score) else 0.0
+        near = np.flatnonzero((score >= floor) & (score > 0)).tolist()
+        return [(s, -key) for s, key in heapq.nlargest(k, ((float(score[i]), -self.keys[i]) for i in near))]
+
+    def _best_by_bounds(self, own: list[slice], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        lists = [PostingList(self.docs[s].tolist(), self.gain[s] * w) for s, w in zip(own, weights)]
         top: list[tuple[float, int]] = []
         while lists:
             lists.sort(key=lambda p: p.doc)
@@ -172,11 +211,9 @@ class PostingList:
         self.doc = self.docs[self.at] if self.at < len(self.docs) else None
 
 
-def query_terms(queries: DataFrame, index: DataFrame, n_docs: int, key: str = "query_id", text: str = "text", most: int | None = None) -> DataFrame:
-    """``key, terms``: the words of each query with their weights (frequency in
-    the query times inverse document frequency over all shards).  ``most`` keeps
-    that many words of the largest weight, the usual way to search with a whole
-    document; by default all words count."""
+def query_terms(queries: DataFrame, index: DataFrame, n_docs: int, key: str = "query_id", text: str = "text") -> DataFrame:
+    """``key, terms``: all words of each query with their weights (frequency in
+    the query times inverse document frequency over all shards)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -190,11 +227,10 @@ def query_terms(queries: DataFrame, index: DataFrame, n_docs: int, key: str = "q
     sums = index.select(F.explode(F.arrays_zip("terms", "df")).alias("x")).groupBy(F.col("x.terms").alias("term")).agg(F.sum("x.df").alias("df"))
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weighed = own.join(sums, "term").select("key", F.struct((F.col("n") * idf).alias("weight"), "term").alias("t"))
-    ranked = F.sort_array(F.collect_list("t"), asc=False)
-    return weighed.groupBy("key").agg((F.slice(ranked, 1, most) if most else ranked).alias("terms"))
+    return weighed.groupBy("key").agg(F.sort_array(F.collect_list("t"), asc=False).alias("terms"))
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text", query_key: str = "query_id", most: int | None = None) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text", query_key: str = "query_id") -> DataFrame:
     """``query_key, rank, key, score``: for each query the ``k`` documents with
     the best BM25 score above 0, the smaller key first among equals.
 
@@ -204,20 +240,27 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
     spark = docs.sparkSession
     index = materialise(build_index(docs, key, text), "index")
     n_docs, n_words = index.select(F.size("keys").alias("n"), F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("w")).agg(F.sum("n"), F.sum("w")).first()
-    terms = materialise(query_terms(queries, index, n_docs or 0, query_key, text, most), "queries")
+    terms = materialise(query_terms(queries, index, n_docs or 0, query_key, text), "queries")
     mean = (n_words or 0) / max(n_docs or 0, 1)
-    blocks = max(1, -(-terms.count() // QUERY_BLOCK))
+    n_queries, n_terms = terms.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    blocks = max(1, -(-n_queries // QUERY_BLOCK), -(-(n_terms or 0) // QUERY_WORDS))
 
     def searched(block: int) -> DataFrame:
         part = terms.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block) if blocks > 1 else terms
-        shared = spark.sparkContext.broadcast([(r["key"], [(t["term"], t["weight"]) for t in r["terms"]]) for r in part.collect()])  # about QUERY_BLOCK rows
+        shared = spark.sparkContext.broadcast(Queries.collect(part))  # about QUERY_BLOCK rows or QUERY_WORDS words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries = shared.value
+            best: list[list[tuple[float, int]]] = [[] for _ in queries.keys]
             for b in batches:
                 for i in range(b.num_rows):
                     own = ShardSearch(b.slice(i, 1).to_pylist()[0], mean)
-                    rows = [(q, key, score) for q, t in shared.value for score, key in own.best(t, k)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int64(), pa.float64()))], ["q", "key", "score"])
+                    for n, hits in enumerate(own.search(queries, k)):
+                        if hits:
+                            best[n] = sorted(best[n] + hits, key=lambda hit: (-hit[0], hit[1]))[:k]
+            for i in range(0, len(best), 4096):
+                rows = [(q, key, score) for q, hits in zip(queries.keys[i : i + 4096], best[i : i + 4096]) for score, key in hits]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int64(), pa.float64()))], ["q", "key", "score"])
 
         return index.mapInArrow(run, "q long, key long, score double")
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from provtypes.llm import search
+from provtypes.llm import jobs, search
 from provtypes.llm.toolcalls import link_tool_calls
 from tests.llm.data import documents, odd_rows
 
@@ -50,6 +50,21 @@ def test_equals_scoring_everything(spark, monkeypatch, shard_bytes):
         assert {k for k, s in got[q] if s > want[-1][1] + 1e-6} == {k for k, s in want if s > want[-1][1] + 1e-6} if want else not got[q]
 
 
+def test_related_documents_count_every_word(spark, scratch_dir):
+    rng = random.Random(3)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 900}"
+    rows = [(i, " ".join(word() for _ in range(rng.randrange(60, 200)))) for i in range(301)]
+    rows += [(1000 + i, rows[i][1]) for i in range(40)]
+    documents(spark, [(*r, None, None) for r in rows]).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {}
+    for r in jobs.related_documents(spark, scratch_dir).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["doc_id"], r["score"]))
+    want = plain_search(rows, [r for r in rows if r[0] % 100 == 0], 10)
+    assert {q: [key for key, _ in hits] for q, hits in got.items()} == {q: [key for key, _ in hits] for q, hits in want.items()}
+    for q, hits in want.items():
+        assert [s for _, s in got[q]] == pytest.approx([s for _, s in hits])
+
+
 TOOLS = [("find", "q", "string", True), ("find", "n", "integer", False), ("now", None, None, None)]
 
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provtypes.llm import decontaminate, language, mixing, pii, quality, search, sharding, simhash, tokens
+from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, search, sharding, simhash, tokens
 from provtypes.llm.text import word_count
 from provtypes.operators.lineage import checkpoint_dir, materialise
 from provtypes.sources.tables import read_table
@@ -115,6 +115,13 @@ def related_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return search.search(docs, queries, k)
 
 
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` vectors of ``embeddings`` with the largest inner product with
+    each one whose id is divisible by 20: ``query_id, rank, vec_id, score``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k)
+
+
 # ------------------------------------------------------------- contamination
 
 

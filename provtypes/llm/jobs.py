@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, search, sharding, simhash, tokens
+from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, runs, search, sharding, simhash, tokens
 from provtypes.llm.text import word_count
 from provtypes.operators.lineage import checkpoint_dir, materialise
 from provtypes.sources.tables import read_table
@@ -122,6 +122,24 @@ def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k)
 
 
+# ------------------------------------------------------------- repeated runs
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The repeated passages of each document: ``doc_id, n_runs``, the run with
+    the most repetitions (``start, length, period, exponent_milli``, null without
+    one), and hashes of all runs and of the text with one copy of each passage."""
+    found = runs.repeated_runs(docs)
+    more = lambda r, best: best.isNull() | (r.length * best.period > best.length * r.period)  # exact; the first of equals stays
+    best = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda b, r: F.when(more(r, b), r).otherwise(b))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 # ------------------------------------------------------------- contamination
 
 

@@ -8,13 +8,16 @@ each document unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, runs, search, sharding, simhash, tokens
+from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, repair, runs, search, sharding, simhash, tokens
 from provtypes.llm.text import word_count
 from provtypes.operators.lineage import checkpoint_dir, materialise
 from provtypes.sources.tables import read_table
@@ -140,6 +143,39 @@ def run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------- conversations
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One hash for the rows of each conversation, which follow each other."""
+    at, state = None, None
+    table = lambda ids, found: pa.RecordBatch.from_arrays([pa.array(ids, kind), pa.array(found)], ["conv_id", "sha256"])
+    for batch in batches:
+        kind, ids, found = batch.schema[0].type, [], []
+        for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            if state is None or conv != at:
+                if state is not None:
+                    ids.append(at)
+                    found.append(state.hexdigest())
+                at, state = conv, hashlib.sha256()
+            else:
+                state.update(b"\n")
+            state.update(f"{role}:{text}".encode())
+        if ids:
+            yield table(ids, found)
+    if state is not None:
+        yield table([at], [state.hexdigest()])
+
+
+def repair_report(turns: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each conversation of ``turns``
+    (``conv_id, turn, role, text``), with a hash of its repaired turns."""
+    found = materialise(repair.audits(turns), "audits")
+    rows = repair.repaired(turns, found)
+    hashes = rows.mapInArrow(_hashes, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, sha256 string")
+    return found.join(hashes, "conv_id", "left").select(*found.columns, F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
 # ------------------------------------------------------------- contamination
 
 

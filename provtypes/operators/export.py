@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provtypes.functions import provn
 from provtypes.operators.graph import GRAPH
 from provtypes.sources.provdocs import ELEMENT_CODES, OTHER_EDGE, OTHER_VERTEX, RELATION_CODES
 
@@ -39,11 +40,6 @@ def _time(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def _type_attr(c: Column) -> Column:
-    """``[prov:type = '<c>']`` or an empty string when ``c`` is null."""
-    return F.when(c.isNotNull(), F.concat(F.lit("[prov:type = '"), c, F.lit("']"))).otherwise(F.lit(""))
-
-
 def _attrs(*parts: Column) -> Column:
     """Attribute list of the non-null ``k = v`` parts, or null when none."""
     joined = F.concat_ws(", ", *parts)
@@ -52,22 +48,22 @@ def _attrs(*parts: Column) -> Column:
 
 def element_lines(vertices: DataFrame) -> DataFrame:
     """One record per vertex row.  PROV-N has no element without a kind or of
-    another kind; such rows become ``vertex(id)`` or ``vertex(id,kind)``."""
+    another kind; such rows become ``vertex(id,kind)``, with ``-`` for none."""
     kw = _lookup(ELEMENT_KEYWORDS)[F.col("type")]
     attrs = _attrs(
-        F.when(F.col("primitive_type").isNotNull(), F.concat(F.lit("prov:type = '"), F.col("primitive_type"), F.lit("'"))),
+        provn.type_attribute(F.col("primitive_type")),
         F.when(F.col("vote_value").isNotNull(), F.concat(F.lit('prov:value = "'), F.col("vote_value").cast("string"), F.lit('" %% xsd:int'))),
     )
     args = F.when(
         F.col("type") == "act",
         F.concat_ws(
             ",",
-            F.col("vertex_id"),
+            provn.name(F.col("vertex_id")),
             F.coalesce(_time(F.col("started_at")), F.lit("-")),
             F.coalesce(_time(F.col("ended_at")), F.lit("-")),
             attrs,
         ),
-    ).otherwise(F.concat_ws(",", F.col("vertex_id"), F.when(kw.isNull(), F.col("type")), attrs))
+    ).otherwise(F.concat_ws(",", provn.name(F.col("vertex_id")), F.when(kw.isNull(), provn.name(F.col("type"))), attrs))
     return vertices.select(
         *GRAPH,
         F.lit(ELEMENT).alias("part"),
@@ -83,11 +79,11 @@ def relation_lines(edges: DataFrame) -> DataFrame:
     kw = _lookup(RELATION_KEYWORDS)[F.col("rel")]
     args = F.concat_ws(
         ",",
-        F.coalesce("src", F.lit("-")),
-        F.coalesce("dst", F.lit("-")),
-        F.when(kw.isNull(), F.coalesce("rel", F.lit("-"))),
+        provn.name(F.col("src")),
+        provn.name(F.col("dst")),
+        F.when(kw.isNull(), provn.name(F.col("rel"))),
         _time(F.col("at")),
-        F.when(F.col("prov_type").isNotNull(), _type_attr(F.col("prov_type"))),
+        _attrs(provn.type_attribute(F.col("prov_type"))),
     )
     return edges.select(
         *GRAPH,
@@ -130,7 +126,7 @@ def provn_lines(vertices: DataFrame, edges: DataFrame, namespace: str = "urn:pro
             *GRAPH,
             F.lit(HEAD).alias("part"),
             F.lit(1).cast("bigint").alias("seq"),
-            F.concat(F.lit(f"default <{namespace}"), F.col("dataset"), F.lit("/"), F.col("graph_id"), F.lit("/>")).alias("line"),
+            F.concat(F.lit(f"default <{namespace}"), F.url_encode("dataset"), F.lit("/"), F.url_encode("graph_id"), F.lit("/>")).alias("line"),
         )
     )
     tail = graphs.select(*GRAPH, F.lit(TAIL).alias("part"), F.lit(0).cast("bigint").alias("seq"), F.lit("endDocument").alias("line"))

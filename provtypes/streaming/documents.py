@@ -51,7 +51,7 @@ def _current_versions(spark: SparkSession, log_dir: str, before_batch: int) -> D
 def process_batch(batch: DataFrame, batch_id: int, log_dir: str, features: bool = False) -> None:
     """Handle one micro-batch of deliveries (see the module docstring)."""
     spark = batch.sparkSession
-    candidates = provdocs.latest_deliveries(batch).drop("deliveries")
+    candidates = provdocs.latest_deliveries(batch)
     current = _current_versions(spark, log_dir, batch_id)
     if current is not None:
         candidates = candidates.join(current, FILE, "left").where(
@@ -64,17 +64,7 @@ def process_batch(batch: DataFrame, batch_id: int, log_dir: str, features: bool
             log_dir, "versions", batch_id,
         )
         changelog.write_batch(provdocs.quarantine_of(parsed), log_dir, "quarantine", batch_id)
-        records = parsed.where(F.col("reason").isNull()).select(
-            "doc_row", "dataset", "graph_id", F.posexplode("records").alias("pos", "r")
-        ).select(
-            "doc_row",
-            "dataset",
-            "graph_id",
-            (F.col("pos") + 1).cast("int").alias("rec_seq"),
-            F.col("r.kind").alias("kind"),
-            F.col("r.args").alias("args"),
-            F.col("r.prov_type").alias("prov_type"),
-        )
+        records = provdocs.records_of(parsed, "doc_row")
         changelog.write_batch(records, log_dir, "records", batch_id)
         if features:
             logged = changelog.read_log(spark, log_dir, "records", RECORD_SCHEMA).where(

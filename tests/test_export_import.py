@@ -31,13 +31,13 @@ def test_provn_export_round_trip(spark, corpus):
     delivered = spark.createDataFrame(rows, "doc_row long, dataset string, file_name string, format string, body string, arrived_at timestamp")
     records, quarantine = provdocs.ingest(delivered)
     assert quarantine.count() == 0
-    got_v = provdocs.document_vertices(records, others=True).select("dataset", "graph_id", "id", "type", "primitive_type")
+    got_v = provdocs.document_vertices(records, exported=True).select("dataset", "graph_id", "id", "type", "primitive_type")
     want_v = (
         read_table(spark, folder, "graph_vertices").dropDuplicates(["vrow_id"])
         .select("dataset", "graph_id", F.col("vertex_id").alias("id"), "type", "primitive_type")
     )
     assert sorted(got_v.collect(), key=repr) == sorted(want_v.collect(), key=repr)
-    got_e = provdocs.document_edges(records, others=True).select("dataset", "graph_id", "src", "dst", "rel")
+    got_e = provdocs.document_edges(records, exported=True).select("dataset", "graph_id", "src", "dst", "rel")
     want_e = read_table(spark, folder, "graph_edges").dropDuplicates(["erow_id"]).select("dataset", "graph_id", "src", "dst", "rel")
     assert sorted(got_e.collect(), key=repr) == sorted(want_e.collect(), key=repr)
 
@@ -59,8 +59,8 @@ def test_codes_outside_the_standard_survive_the_export(spark):
     records, rejected = provdocs.ingest(docs)
     assert rejected.count() == 0
     assert provdocs.document_vertices(records).isEmpty() and provdocs.document_edges(records).isEmpty()
-    assert [tuple(r) for r in provdocs.document_vertices(records, others=True).orderBy("v_seq").select("id", "type", "primitive_type").collect()] == [("a", None, "x:T"), ("b", "plan", None)]
-    assert [tuple(r) for r in provdocs.document_edges(records, others=True).orderBy("edge_seq").select("src", "dst", "rel").collect()] == [("a", "b", None), ("b", "a", "cites")]
+    assert [tuple(r) for r in provdocs.document_vertices(records, exported=True).orderBy("v_seq").select("id", "type", "primitive_type").collect()] == [("a", None, "x:T"), ("b", "plan", None)]
+    assert [tuple(r) for r in provdocs.document_edges(records, exported=True).orderBy("edge_seq").select("src", "dst", "rel").collect()] == [("a", "b", None), ("b", "a", "cites")]
 
 
 def test_provn_document_files_in_order(spark, small_dir, scratch_dir):

@@ -13,8 +13,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# the tables written inside :func:`temporary_tables`, and the cached ones
+_written: ContextVar[list | None] = ContextVar("written", default=None)
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -43,9 +49,33 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint folder and
     read it back, so later steps scan it (with column pruning) instead of
     deriving it again; cached instead when the session names no folder."""
-    base = checkpoint_dir(df)
+    base, written = checkpoint_dir(df), _written.get()
     if not base:
-        return df.cache()
+        cached = df.cache()
+        if written is not None:
+            written.append(cached)
+        return cached
     path = os.path.join(base, f"table-{name}-{uuid.uuid4().hex}")
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the tables that :func:`materialise` wrote inside it;
+    for jobs whose results are written before they return.  It must surround the
+    calls in the same thread."""
+    written: list = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for table in written:
+            if isinstance(table, DataFrame):
+                table.unpersist()
+            else:
+                path = spark._jvm.org.apache.hadoop.fs.Path(table)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

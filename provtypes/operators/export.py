@@ -15,11 +15,13 @@ funnelled through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provtypes.functions import provn
 from provtypes.operators.graph import GRAPH
+from provtypes.operators.lineage import materialise
+from provtypes.sources import folders, provdocs
 from provtypes.sources.provdocs import ELEMENT_CODES, OTHER_EDGE, OTHER_VERTEX, RELATION_CODES
 
 # short code -> PROV-N keyword
@@ -29,7 +31,12 @@ ELEMENT_KEYWORDS = {code: keyword for keyword, code in ELEMENT_CODES.items()}
 # order of the sections of a document
 HEAD, PREFIX, ELEMENT, RELATION, TAIL = 0, 1, 2, 3, 4
 
-LINE_COLUMNS = [*GRAPH, "file_name", "part", "seq", "line"]
+LINE_COLUMNS = [*GRAPH, "file_name", "part", "seq", "tie", "line"]
+
+
+def _tie(rows: DataFrame, row_id: str) -> Column:
+    """The order of rows with one sequence number: their row id, if they have one."""
+    return (F.col(row_id) if row_id in rows.columns else F.lit(0)).cast("bigint").alias("tie")
 
 
 def _lookup(d: dict[str, str]) -> Column:
@@ -68,6 +75,7 @@ def element_lines(vertices: DataFrame) -> DataFrame:
         *GRAPH,
         F.lit(ELEMENT).alias("part"),
         F.col("v_seq").alias("seq"),
+        _tie(vertices, "vrow_id"),
         F.concat(F.coalesce(kw, F.lit(OTHER_VERTEX)), F.lit("("), args, F.lit(")")).alias("line"),
     )
 
@@ -89,6 +97,7 @@ def relation_lines(edges: DataFrame) -> DataFrame:
         *GRAPH,
         F.lit(RELATION).alias("part"),
         F.col("edge_seq").alias("seq"),
+        _tie(edges, "erow_id"),
         F.concat(F.coalesce(kw, F.lit(OTHER_EDGE)), F.lit("("), args, F.lit(")")).alias("line"),
     )
 
@@ -108,7 +117,7 @@ def prefix_lines(vertices: DataFrame, edges: DataFrame, namespace: str) -> DataF
 
 
 def provn_lines(vertices: DataFrame, edges: DataFrame, namespace: str = "urn:provtypes:") -> DataFrame:
-    """All lines of every graph's document: ``(dataset, graph_id, file_name, part, seq, line)``.
+    """All lines of every graph's document: ``(dataset, graph_id, file_name, part, seq, tie, line)``.
 
     ``vertices`` needs dataset, graph_id, v_seq, vertex_id, type,
     primitive_type, started_at, ended_at, vote_value; ``edges`` needs
@@ -132,11 +141,11 @@ def provn_lines(vertices: DataFrame, edges: DataFrame, namespace: str = "urn:pro
     tail = graphs.select(*GRAPH, F.lit(TAIL).alias("part"), F.lit(0).cast("bigint").alias("seq"), F.lit("endDocument").alias("line"))
     lines = (
         head.unionByName(prefix_lines(vertices, edges, namespace))
-        .unionByName(element_lines(vertices))
-        .unionByName(relation_lines(edges))
-        .unionByName(tail)
+        .unionByName(element_lines(vertices), allowMissingColumns=True)
+        .unionByName(relation_lines(edges), allowMissingColumns=True)
+        .unionByName(tail, allowMissingColumns=True)
     )
-    return lines.select(*GRAPH, F.concat("graph_id", F.lit(".provn")).alias("file_name"), "part", "seq", "line")
+    return lines.select(*GRAPH, F.concat("graph_id", F.lit(".provn")).alias("file_name"), "part", "seq", "tie", "line")
 
 
 def write_documents(lines: DataFrame, out_dir: str, partitions: int | None = None, mode: str = "errorifexists") -> str:
@@ -147,6 +156,24 @@ def write_documents(lines: DataFrame, out_dir: str, partitions: int | None = Non
     lines in order and splits a very large graph over several tasks.
     """
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(n, *GRAPH, "part", "seq").sortWithinPartitions(*GRAPH, "part", "seq")
+    ordered = lines.repartitionByRange(n, *GRAPH, "part", "seq", "tie").sortWithinPartitions(*GRAPH, "part", "seq", "tie")
     ordered.select(*GRAPH, "line").write.mode(mode).partitionBy(*GRAPH).text(out_dir)
     return out_dir
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertices and edges of the documents that :func:`write_documents` wrote:
+    dataset, graph_id, part (``vertex`` or ``edge``), pos, id, type,
+    primitive_type, src, dst, rel.  ``pos`` numbers each part of a graph from 1.
+
+    Documents are read line by line, so one of any size is split over tasks."""
+    lines = folders.read_lines(spark, folder, {"dataset": "string", "graph_id": "string"}).na.fill("", GRAPH)
+    parsed = lines.withColumn("record", provn.parsed(F.col("line"))).select(*GRAPH, "file", "block", "row", "record.*")
+    records = provdocs.accepted_records(materialise(parsed, "lines"))
+    part = F.when(F.col("kind").isin(*ELEMENT_CODES, OTHER_VERTEX), "vertex").otherwise("edge")
+    numbered = folders.with_positions(records.withColumn("part", part), [*GRAPH, "part"], "rec_seq")
+    vertices = provdocs.document_vertices(numbered, exported=True).withColumnRenamed("v_seq", "pos").withColumn("part", F.lit("vertex"))
+    edges = provdocs.document_edges(numbered, exported=True).withColumnRenamed("edge_seq", "pos").withColumn("part", F.lit("edge"))
+    return vertices.unionByName(edges, allowMissingColumns=True).select(
+        *GRAPH, "part", "pos", "id", "type", "primitive_type", "src", "dst", "rel"
+    )

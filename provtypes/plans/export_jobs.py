@@ -3,12 +3,28 @@ tables from exported CSV feature matrices."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from provtypes.operators import export
-from provtypes.sources import csv_matrices
+from provtypes.operators import export, publish
+from provtypes.operators.lineage import checkpoint_dir, temporary_tables
+from provtypes.sources import csv_matrices, folders
 from provtypes.sources.tables import read_table
 
+#: What :func:`provn_roundtrip` must return: the tables themselves, numbered.
+ROUNDTRIP_SQL = """
+WITH v AS (SELECT DISTINCT ON (vrow_id) * FROM graph_vertices),
+     e AS (SELECT DISTINCT ON (erow_id) * FROM graph_edges)
+SELECT dataset, graph_id, 'vertex' AS part, row_number() OVER (PARTITION BY dataset, graph_id ORDER BY v_seq, vrow_id) AS pos,
+       vertex_id AS id, type, primitive_type, NULL AS src, NULL AS dst, NULL AS rel
+FROM v
+UNION ALL
+SELECT dataset, graph_id, 'edge', row_number() OVER (PARTITION BY dataset, graph_id ORDER BY edge_seq, erow_id),
+       NULL, NULL, NULL, src, dst, rel
+FROM e
+"""
+
 
 def _delivered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Vertex and edge rows of the graph tables, delivered copies counted once."""
@@ -34,6 +50,28 @@ def reproduce_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
     return csv_matrices.csv_cells(read_table(spark, folder, "repro_csv"))
 
 
-def write_reproduced_tables(spark: SparkSession, folder: str, out_dir: str, fmt: str = "orc") -> dict[str, str]:
-    """One typed table per exported file, ``<out_dir>/<folder>/<name>.<fmt>``."""
-    return csv_matrices.write_tables(read_table(spark, folder, "repro_csv"), out_dir, fmt)
+def write_reproduced_tables(spark: SparkSession, csv_files: DataFrame, out_dir: str) -> str:
+    """One typed table per CSV file (``folder, file_name, body``) and a report of
+    cells beyond the header's width, published in ``out_dir`` all at once."""
+    run = publish.new_run(spark, out_dir)
+    with temporary_tables(spark):
+        csv_matrices.write_tables(csv_files, f"{run}/tables")
+        csv_matrices.surplus_cells(csv_files).write.parquet(f"{run}/reports/surplus")
+    publish.publish(spark, out_dir, run)
+    return run
+
+
+def tables_from_csv_folder(spark: SparkSession, csv_folder: str, out_dir: str) -> DataFrame:
+    """Turns every CSV file below ``csv_folder`` into a typed table in ``out_dir``
+    and reads them back: folder, table_name, graph_file, label, features."""
+    run = write_reproduced_tables(spark, folders.read_csv_files(spark, csv_folder), out_dir)
+    return csv_matrices.read_tables(spark, f"{run}/tables")
+
+
+def provn_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every table-delivered graph as a PROV-N document and reads the
+    documents back as vertices and edges, numbered in their order:
+    (dataset, graph_id, part, pos, id, type, primitive_type, src, dst, rel)."""
+    lines = export.provn_lines(*_delivered(spark, folder))
+    out = f"{checkpoint_dir(lines)}/provn-{uuid.uuid4().hex}"
+    return export.read_documents(spark, export.write_documents(lines, out))

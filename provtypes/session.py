@@ -20,6 +20,8 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
       otherwise);
     * ``shuffle_partitions`` should be sized so a partition fits executor
       memory at the target scale; adaptive coalescing merges small ones;
+    * folders of PROV documents hold very many files of a few kilobytes: a low
+      open cost packs thousands of them into a task;
     * streaming state (every delivered row id, every manifest row) lives in
       the RocksDB state store, on local disk of the executors and in the
       checkpoint, rather than on the JVM heap.
@@ -31,6 +33,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.openCostInBytes": "65536",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from provtypes.plans import export_jobs
-from provtypes.sources import provdocs
+from provtypes.sources import csv_matrices, provdocs
 from provtypes.sources.tables import read_table
+from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
@@ -121,13 +122,58 @@ def test_csv_line_with_quotes_and_blank_lines(spark):
     ], key=repr)
 
 
-def test_write_reproduced_tables_types(spark, small_dir, scratch_dir):
-    written = export_jobs.write_reproduced_tables(spark, small_dir, os.path.join(scratch_dir, "csv"))
-    assert len(written) == read_table(spark, small_dir, "repro_csv").count()
-    t = spark.read.orc(next(iter(written.values())))
-    types = dict(t.dtypes)
-    assert types["graph_file"] == "string" and types["label"] == "string"
-    assert all(v == "bigint" for k, v in types.items() if k not in ("graph_file", "label"))
+def test_tables_of_csv_files(spark, scratch_dir):
+    """Made-up files: a shared header, names that differ only in case or clash
+    with partition columns, quoted line ends, short and long lines, a repeated line."""
+    header = 'graph_file,label,ent,Ent,folder,"(\'ent\', ""x"")"\n'
+    files = [
+        ("f 1", "a.csv", header + 'A.json,yes,1,2,3,4\r\nB.json,no,,0\n\nB.json,no,,0\n"C\n,.json",no,7,7,7,7,8,,9\n'),
+        ("2024", "a.csv", header + "D.json,yes,1,1,1,1\n"),
+        ("2024", "b.csv", "label,graph_file,act\nyes,E.json,5\n"),
+        ("2024", "empty.csv", "graph_file,label\n"),
+    ]
+    df = spark.createDataFrame(files, "folder string, file_name string, body string")
+    out = f"{scratch_dir}/out"
+    run = export_jobs.write_reproduced_tables(spark, df, out)
+    names = ["ent", "Ent", "folder", "('ent', \"x\")"]
+    row = lambda folder, table, graph, label, *counts: (folder, table, graph, label, dict(zip(names, counts)))
+    got = [tuple(r) for r in csv_matrices.read_tables(spark, f"{run}/tables").collect()]
+    assert sorted(got, key=repr) == sorted([
+        row("f 1", "a", "A.json", "yes", 1, 2, 3, 4), row("f 1", "a", "B.json", "no", None, 0, None, None), row("f 1", "a", "B.json", "no", None, 0, None, None),
+        row("f 1", "a", "C\n,.json", "no", 7, 7, 7, 7), row("2024", "a", "D.json", "yes", 1, 1, 1, 1), ("2024", "b", "E.json", "yes", {"act": 5}),
+    ], key=repr)
+    surplus = spark.read.parquet(f"{run}/reports/surplus").collect()
+    assert sorted(map(tuple, surplus)) == [("f 1", "a.csv", 4, 7, "8"), ("f 1", "a.csv", 4, 8, ""), ("f 1", "a.csv", 4, 9, "9")]
+    with pytest.raises(FileExistsError):
+        export_jobs.write_reproduced_tables(spark, df, out)
+
+
+# texts made up for the test: signs that PROV-N gives a meaning, and white space
+ODD = ["a,b", "a(b)[c]", '"', 'say "x", y', "\\", "\\n", "-", "", " ", " a ", "a\nb", "a\r", "\t", "it's", "x', y='", "[prov:type = 'x']", "\u2028é", "plain", "entity(a)"]
+
+
+def test_any_text_survives_the_export(spark, scratch_dir):
+    from provtypes.operators import export
+
+    values = [*ODD, None]
+    pick = lambda i: values[i % len(values)]
+    n = len(values) * 3
+    v = [("d,1", "g/1 'x'", i // 2, i, values[i % len(ODD)], pick(i // 3) if i % 2 else "ent", pick(i // 2), None, None, None) for i in range(n)]
+    e = [("d,1", "g/1 'x'", i // 2, i, pick(i), pick(i // 2), pick(i // 3) if i % 2 else "usd", pick(i + 1), None) for i in range(n)]
+    vertices = spark.createDataFrame(v, "dataset string, graph_id string, v_seq long, vrow_id long, vertex_id string, type string, primitive_type string, started_at timestamp, ended_at timestamp, vote_value int")
+    edges = spark.createDataFrame(e, "dataset string, graph_id string, edge_seq long, erow_id long, src string, dst string, rel string, prov_type string, at timestamp")
+    out = export.write_documents(export.provn_lines(vertices, edges), f"{scratch_dir}/out", partitions=5)
+    got = sorted(map(tuple, export.read_documents(spark, out).collect()), key=lambda r: (r[2], r[3]))
+    want = [("d,1", "g/1 'x'", "edge", i + 1, None, None, None, *r[4:7]) for i, r in enumerate(e)]
+    want += [("d,1", "g/1 'x'", "vertex", i + 1, *r[4:7], None, None, None) for i, r in enumerate(v)]
+    assert got == want
+
+
+@pytest.mark.parametrize("corpus", ["sf0.001", "odd"])
+def test_round_trip_over_files(spark, corpus):
+    folder = os.path.join(data_dir(), corpus)
+    got = export_jobs.provn_roundtrip(spark, folder)
+    assert_same(got, folder, export_jobs.ROUNDTRIP_SQL)
 
 
 def test_very_long_csv_field(spark):

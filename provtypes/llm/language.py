@@ -20,6 +20,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,8 +39,6 @@ UNKNOWN = "und"
 
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
-_CLASSES = 64
-
 
 def _classes() -> np.ndarray:
     """Class of each byte: letters without case, one class for white space and
@@ -91,47 +90,54 @@ def suffix_automaton(text: np.ndarray) -> np.ndarray:
                     p = link[p]
                 link[q] = link[cur] = copy
         last = cur
-    table = np.full((len(goes), _CLASSES), -1, np.int32)
+    width = int(text.max(initial=0)) + 1
+    table = np.full((len(goes), width), -1, np.int32)
     for state, edges in enumerate(goes):
         for c, to in edges.items():
             table[state, c] = to
     return table
 
 
-def parser(text: np.ndarray) -> np.ndarray:
-    """The automaton as a machine that never stops: where a match ends the next
+def parser(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The automaton as a machine that never stops, and the column of each class:
+    classes that the sample lacks share one, which keeps the machine small. where a match ends the next
     phrase begins with the same character.  Those steps have their sign turned
     (``~state``), so phrases are counted by counting negative steps."""
-    table = suffix_automaton(text)
+    used = np.unique(text)
+    column = np.full(256, len(used), np.uint8)
+    column[used] = np.arange(len(used))
+    table = suffix_automaton(column[text])
+    table = np.hstack([table, np.full((len(table), len(used) + 1 - table.shape[1]), -1, np.int32)])
     alone = len(table)  # behind a character that the sample lacks: no match goes on
     first = np.where(table[0] < 0, alone, table[0])
     table = np.vstack([np.where(table < 0, ~first[None, :], table), ~first[None, :]])
     table[0] = first
-    return table.astype(np.int32)
+    return table.astype(np.int32), column
 
 
 @cache
-def parsers(samples: tuple[bytes, ...]) -> list[np.ndarray]:
+def parsers(samples: tuple[bytes, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
     """The machines of all samples, kept for the tasks of a worker process."""
     return [parser(np.frombuffer(s, np.uint8)) for s in samples]
 
 
-def phrases(machine: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+def phrases(machine: tuple[np.ndarray, np.ndarray], lanes: np.ndarray) -> np.ndarray:
     """Number of phrases of every lane but its last.  ``lanes`` has a row for each position
     and a column for each lane; class 255 marks places behind the end."""
-    flat, state = machine.ravel(), np.zeros(lanes.shape[1], np.int64)
+    table, column = machine
+    flat, width, state = table.ravel(), table.shape[1], np.zeros(lanes.shape[1], np.int64)
     count = np.zeros(lanes.shape[1], np.int32)
     for row in lanes:
         there = row != 255
         live = int(there.sum()) if not there.all() else len(row)  # lanes are sorted by length
-        step = flat[state[:live] * _CLASSES + row[:live]]
+        step = flat[state[:live] * width + column[row[:live]]]
         ends = step < 0
         count[:live] += ends
         state[:live] = np.where(ends, ~step, step)
     return count
 
 
-def phrase_counts(machines: list[np.ndarray], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def phrase_counts(machines: list[tuple[np.ndarray, np.ndarray]], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of each text in each language, and the texts' reduced lengths."""
     parts = [reduced(t) for t in texts]
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -181,32 +187,35 @@ def identify(docs: DataFrame, known: DataFrame, keep: list[str] | None = None, k
     ``lang_pred`` is the language of the fewest phrases, the first by name of
     equals, and ``und`` for a text that is null or has no letter, or if ``known``
     teaches no language.  ``score`` is the winner's share when every further
-    phrase makes a language half as likely (0 for ``und``)."""
-    learnt = sorted(language_samples(known, text, lang, key).collect())  # bounded by SAMPLE_BYTES
+    phrase makes a language half as likely (0 for ``und``).  Repeated rows are each
+    told their language."""
+    learnt = sorted(language_samples(known, text.rpartition(".")[2], lang, key).collect())  # bounded by SAMPLE_BYTES
     names = [r["lang"] for r in learnt]
     samples = tuple(bytes(r["sample"]) for r in learnt)
-    rows = docs.select(*(docs[c] for c in keep or [key]), byte_text(F.col(text)).alias("_bytes"))
+    kept, (owner, _, inside) = len(keep or [key]), text.rpartition(".")
+    rows = docs.select(*(docs[c] for c in keep or [key]), *([] if owner else [byte_text(F.col(text)).alias("_bytes")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machines = parsers(samples)
         for b in batches:
             best, score = [], []
-            for texts in _blocks(b.column(b.num_columns - 1)):
+            for texts in _blocks(pc.struct_field(b.column(owner), inside) if owner else b.column(b.num_columns - 1)):
                 p, s = _decide(machines, names, texts)
                 best += p
                 score += s
             found = [pa.array(best, pa.string()), pa.array(score, pa.float64())]
-            yield pa.RecordBatch.from_arrays(b.columns[:-1] + found, [*b.schema.names[:-1], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns[:kept], *found], [*b.schema.names[:kept], "lang_pred", "score"])
 
-    kept = StructType(rows.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, kept)
+    schema = StructType(rows.schema.fields[:kept]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema)
 
 
 def _blocks(column: pa.Array) -> Iterator[list[bytes]]:
     """The texts in lists of about BLOCK bytes."""
     texts, size = [], 0
     for t in column:
-        texts.append(t.as_py())
+        text = t.as_py() or b""
+        texts.append(text.encode() if isinstance(text, str) else text)
         size += len(texts[-1])
         if size > BLOCK:
             yield texts
@@ -220,7 +229,7 @@ def _has_letter(data: bytes) -> bool:
     return _ASCII_LETTER.search(data) is not None or any(map(str.isalpha, data.decode()))
 
 
-def _decide(machines: list[np.ndarray], names: list[str], texts: list[bytes]) -> tuple[list[str], list[float]]:
+def _decide(machines: list[tuple[np.ndarray, np.ndarray]], names: list[str], texts: list[bytes]) -> tuple[list[str], list[float]]:
     if not machines:
         return [UNKNOWN] * len(texts), [0.0] * len(texts)
     counts, _ = phrase_counts(machines, texts)

@@ -52,6 +52,12 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _in_byte(number: str) -> bool:
+    """Whether a number of any length, with any leading zeros, is at most 255."""
+    digits = number.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Spans of addresses.  Every ``@`` is tried with the run of address
     characters before it, which is where the leftmost match begins."""
@@ -72,7 +78,7 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of every confirmed span, by kind as in
     :data:`KINDS`, then by start; positions count characters."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_in_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _APART.sub("", m[0])) <= 19 and luhn(digits):
             found.append(("card", *m.span()))

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -35,6 +34,8 @@ from provtypes.operators.lineage import materialise
 ACCEPT = 0.7
 #: Labelled rows of each label that the model is fitted on, and pairs for each.
 SAMPLE_ROWS, PARTNERS = 6000, 6
+#: Words among which repeated ones are counted.
+WINDOW = 1 << 16
 
 _ASCII = np.arange(128)
 _GROUPS = np.stack([
@@ -52,8 +53,12 @@ N_FEATURES = (len(_GROUPS) + 3) * (1 + len(_SCALES)) + 3
 
 
 def features(data: bytes) -> np.ndarray:
-    """Features of one text given as UTF-8 bytes; empty texts have them too."""
+    """Features of one text given as UTF-8 bytes; empty texts have them too.
+
+    Distinct words and the commonest word are counted in windows of
+    :data:`WINDOW` words, so texts of any length take the same memory."""
     letters, n, size, repeats, length = np.zeros(128), 0, 0, 0, 0
+    distinct = commonest = inside = 0
     seen: Counter[bytes] = Counter()
     last: list[bytes] = []
     for piece in pieces(data):
@@ -64,14 +69,15 @@ def features(data: bytes) -> np.ndarray:
         length += sum(map(len, words))
         repeats += sum(map(eq, last + words[:-1], words)) if last else sum(map(eq, words, words[1:]))
         last = words[-1:] or last
-        seen.update(words)
-        if len(seen) > 1 << 20:  # very long texts: only the frequent words matter
-            seen = Counter(dict(seen.most_common(1 << 19)))
-    shares = np.append(_GROUPS @ letters / max(size, 1), [
-        repeats / max(n, 1),
-        max(seen.values(), default=0) / max(n, 1),
-        1 - len(seen) / max(n, 1),
-    ])
+        while words:
+            own, words = words[: WINDOW - inside], words[WINDOW - inside :]
+            seen.update(own)
+            inside += len(own)
+            if inside == WINDOW:
+                distinct, commonest, inside = distinct + len(seen), commonest + max(seen.values()), 0
+                seen.clear()
+    distinct, commonest = distinct + len(seen), commonest + max(seen.values(), default=0)
+    shares = np.append(_GROUPS @ letters / max(size, 1), [repeats / max(n, 1), commonest / max(n, 1), 1 - distinct / max(n, 1)])
     bent = [shares / (shares + s) for s in _SCALES]
     return np.concatenate([shares, *bent, [math.log1p(n), length / max(n, 1) / 10, float(n == 0)]])
 
@@ -97,11 +103,6 @@ class QualityModel:
     weights: np.ndarray
     threshold: float
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        """Scores between 0 and 1; :data:`ACCEPT` at the threshold."""
-        lift = math.log(ACCEPT / (1 - ACCEPT)) - self.threshold
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights + lift, -30, 30)))
-
 
 def preference_pairs(rows: DataFrame, label: str = "label") -> DataFrame:
     """``label, x``: differences of the features of a good (label 1) and a poor
@@ -132,7 +133,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
     share = {k: min(1.0, 1.2 * SAMPLE_ROWS / n) for k, n in counts.items()}
     part = F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) / (1 << 20)
     picked = marked.where(part < F.when(F.col("label") == 1, share[1]).otherwise(share[0]))
-    own = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(picked, "_key")
+    # the picked keys are bounded by SAMPLE_ROWS, so they go to the texts
+    own = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(picked), "_key")
     rows = materialise(with_features(own, ["_key", "label"], "_text"), "quality-features")
     if rows.select("label").distinct().count() < 2:
         return QualityModel(np.zeros(N_FEATURES), 0.0)
@@ -140,28 +142,33 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs.cache())
     pairs.unpersist()
     weights = fitted.coefficients.toArray()
-    # bounded by SAMPLE_ROWS: utilities of the labelled rows, weighted to their true shares
-    seen = rows.select("label", F.aggregate(F.zip_with("x", F.lit(weights.tolist()), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b).alias("u")).toPandas()
-    return QualityModel(weights, _threshold(seen, {k: counts[k] / max((seen.label == k).sum(), 1) for k in counts}, counts))
+    return QualityModel(weights, _threshold(utilities(docs, weights, key, text).join(marked, F.col(key) == F.col("_key")), counts))
 
 
-def _threshold(seen: pd.DataFrame, weight: dict[int, float], counts: dict[int, int]) -> float:
-    """The utility below which lies the share of poor documents; between the
-    quantiles just below and above it, so that it stands in a gap if there is one."""
-    seen = seen.sort_values("u")
-    upto = seen.label.map(weight).cumsum() / sum(counts.values())
+def _threshold(rows: DataFrame, counts: dict[int, int]) -> float:
+    """The utility below which lies the share of poor documents among all labelled
+    ones; between the quantiles just below and above it, so that it stands in a gap
+    if there is one."""
     poor = counts[0] / sum(counts.values())
-    at = [seen.u.iloc[min(int(np.searchsorted(upto, q)), len(seen) - 1)] for q in (poor * 0.98, min(1.0, poor * 1.02))]
-    return float(np.mean(at))
+    shares = F.array(F.lit(poor * 0.98), F.lit(min(1.0, poor * 1.02)))
+    return float(np.mean(rows.agg(F.percentile_approx("utility", shares, 100_000)).first()[0]))
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, score`` of every row of ``docs``; null texts count as empty."""
+def utilities(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, utility`` of every row of ``docs``; null texts count as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x = np.stack([features(t.as_py()) for t in b.column(1)]) if b.num_rows else np.empty((0, N_FEATURES))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(model.scores(x))], ["key", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(x @ weights)], ["key", "utility"])
 
     rows = docs.select(F.col(key).alias("key"), byte_text(F.col(text)).alias("text"))
-    return rows.mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, score double").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, utility double").withColumnRenamed("key", key)
+
+
+def quality_scores(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, score`` of every row of ``docs``, repeated rows each; null texts
+    count as empty.  Scores lie between 0 and 1, :data:`ACCEPT` at the threshold."""
+    lift = math.log(ACCEPT / (1 - ACCEPT)) - model.threshold
+    at = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("utility") + lift))
+    return utilities(docs, model.weights, key, text).select(key, (1 / (1 + F.exp(-at))).alias("score"))

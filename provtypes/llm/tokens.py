@@ -83,14 +83,30 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters or signs
         self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = Numbers()
+        self.uses = np.zeros(0, np.int64)
         self.cores: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _forget_rare(self) -> None:
+        """Forgets at least half of the words, the least used ones."""
+        half = len(self.uses) // 2
+        kept = np.flatnonzero(self.uses > np.partition(self.uses, half)[half])
+        words = list(self.numbers)
+        self.numbers = Numbers()
+        self.numbers.update(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        self.uses = self.uses[kept] // 2  # so that words of the past don't stay for ever
+        self.ids, size = self._ids_of(kept)
+        self.starts = np.concatenate(([0], np.cumsum(size)))
+        self.cores = {"": b""}
+
+    def _ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words numbered ``at`` in a row, and how many each has."""
+        first = self.starts[at]
+        size = self.starts[at + 1] - first
+        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())], size
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
@@ -135,14 +151,14 @@ class WordEncoder:
         lists = [t.split() for t in texts]
         words = list(chain.from_iterable(lists))
         if len(self.numbers) > CACHE_WORDS:
-            self._forget()
+            self._forget_rare()
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if self.numbers.new:
             self._learn(self.numbers.new)
             self.numbers.new = []
-        first = self.starts[at]
-        size = self.starts[at + 1] - first
-        ids = self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            self.uses = np.concatenate((self.uses, np.zeros(len(self.numbers) - len(self.uses), np.int64)))
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        ids, size = self._ids_of(at)
         ends = np.concatenate(([0], np.cumsum(size)))[np.cumsum([len(x) for x in lists])]
         return np.split(ids, ends[:-1])
 

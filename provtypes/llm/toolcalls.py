@@ -19,11 +19,6 @@ from provtypes.operators.lineage import materialise
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
 
 
-def canonical_json(text: Column) -> Column:
-    """JSON text with sorted keys and no spaces; null if it does not parse."""
-    return F.to_json(F.try_parse_json(text))
-
-
 def argument_problems(arguments: Column, parameters: Column) -> Column:
     """What is wrong with a call's arguments, as sorted texts.
 
@@ -53,30 +48,63 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
     )
 
 
+def _jumped(calls: DataFrame) -> DataFrame:
+    """Follows calls that need exactly one other call to the end of their chain.
+
+    ``calls`` has ``conv_id, call_id, to, dist, open``: a call that ``dist`` calls
+    lie between, and whether that one needs exactly one call too.  Every round
+    doubles the distances, so a chain of ``n`` calls takes ``log2(n)`` rounds.
+    Chains that are still open after as many rounds as the largest conversation
+    could need run in a circle."""
+    size = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(size.bit_length()):
+        if calls.where("open").isEmpty():
+            break
+        ahead = calls.select("conv_id", F.col("call_id").alias("to"), F.col("to").alias("next"), F.col("dist").alias("more"), F.col("open").alias("still"))
+        moved = calls.where("open").join(ahead, ["conv_id", "to"]).select("conv_id", "call_id", F.col("next").alias("to"), (F.col("dist") + F.col("more")).alias("dist"), F.col("still").alias("open"))
+        calls = materialise(moved.unionByName(calls.where("not open")), "calls-jumped")
+    return calls
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step``: calls of a conversation ordered by ``step``,
     then ``turn``, follow every call they need.
 
     Where all needs point to earlier turns the turns are such an order and
-    every step is 0.  Only the other conversations are sorted in rounds: a round
-    takes the calls whose needs are all placed.  Calls in a circle, or that need
-    one in a circle, have no step.  Needs that name no call are ignored."""
-    own = materialise(calls.where(F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(F.min("turn").alias("turn"), F.flatten(F.collect_list("needs")).alias("needs")), "calls")
+    every step is 0.  In the other conversations the step is the length of the
+    longest chain of needs.  Chains of calls with one need each are followed by
+    pointer jumping; only calls with several needs are placed in rounds, a round
+    placing those whose needs all have steps.  Calls in a circle, or that need one
+    in a circle, have no step.  Needs that name no call are ignored."""
+    same = ["conv_id", "call_id"]
+    own = materialise(calls.where(F.col("call_id").isNotNull()).groupBy(*same).agg(F.min("turn").alias("turn"), F.flatten(F.collect_list("needs")).alias("needs")), "calls")
     ids = own.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
-    needs = materialise(own.select("conv_id", "call_id", "turn", F.explode("needs").alias("need")).distinct().join(ids, ["conv_id", "need"]), "needs")
-    tangled = needs.where(~F.coalesce(F.col("need_turn") < F.col("turn"), F.lit(False))).select("conv_id").distinct()
-    left = materialise(own.join(tangled, "conv_id", "left_semi").select("conv_id", "call_id"), "calls-left")
-    done = own.join(tangled, "conv_id", "left_anti").select("conv_id", "call_id", F.lit(0).alias("step"))
-    step, n = 0, left.count()
-    while n:
-        open_needs = needs.join(left.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
-        ready = materialise(left.join(open_needs, ["conv_id", "call_id"], "left_anti"), "calls-ready")
+    needs = own.select(*same, "turn", F.explode("needs").alias("need")).distinct().join(ids, ["conv_id", "need"])
+    late = F.max(~F.coalesce(F.col("need_turn") < F.col("turn"), F.lit(False)))
+    needed = materialise(needs.groupBy(*same).agg(F.collect_list("need").alias("needs"), late.alias("late")), "needs")
+    tangled = needed.where("late").select("conv_id").distinct()
+    done = own.join(tangled, "conv_id", "left_anti").select(*same, F.lit(0).alias("step"))
+
+    count = F.coalesce(F.size("needs"), F.lit(0))
+    graph = materialise(own.select(*same).join(tangled, "conv_id", "left_semi").join(needed.drop("late"), same, "left").withColumn("n", count), "calls-tangled")
+    single = F.col("n") == 1
+    first = graph.select(*same, F.when(single, F.col("needs")[0]).otherwise(F.col("call_id")).alias("to"), F.when(single, 1).otherwise(0).alias("dist"))
+    ends = graph.select("conv_id", F.col("call_id").alias("to"), single.alias("open"))
+    chains = _jumped(materialise(first.join(ends, ["conv_id", "to"]).withColumn("open", F.col("open") & (F.col("dist") > 0)), "calls-jumped"))
+
+    # the calls at the ends of chains: those without needs have step 0, the others wait for all of theirs
+    placed = materialise(graph.where("n = 0").select("conv_id", F.col("call_id").alias("to"), F.lit(0).alias("step")), "calls-placed")
+    several = graph.where("n > 1").select(*same, "n", F.explode("needs").alias("need"))
+    waiting = materialise(several.join(chains.withColumnRenamed("call_id", "need"), ["conv_id", "need"]).where("not open").select(*same, "n", "to", "dist"), "calls-waiting")
+    while not waiting.isEmpty():
+        ready = waiting.join(placed, ["conv_id", "to"]).groupBy(*same).agg(F.count("*").alias("known"), F.any_value("n").alias("n"), F.max(F.col("step") + F.col("dist") + 1).alias("step"))
+        ready = materialise(ready.where("known = n").select("conv_id", F.col("call_id").alias("to"), "step"), "calls-ready")
         if ready.isEmpty():
-            return done.unionByName(left.withColumn("step", F.lit(None).cast("int")))
-        done = done.unionByName(ready.withColumn("step", F.lit(step)))
-        left = materialise(left.join(ready, ["conv_id", "call_id"], "left_anti"), "calls-left")
-        step, n = step + 1, left.count()
-    return done
+            break
+        placed = materialise(placed.unionByName(ready), "calls-placed")
+        waiting = materialise(waiting.join(ready.select("conv_id", F.col("to").alias("call_id")), same, "left_anti"), "calls-waiting")
+    steps = chains.join(placed, ["conv_id", "to"], "left").select(*same, F.when(~F.col("open"), F.col("step") + F.col("dist")).cast("int").alias("step"))
+    return done.unionByName(steps)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

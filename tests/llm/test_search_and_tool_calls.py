@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from provtypes.llm import jobs, search
-from provtypes.llm.toolcalls import link_tool_calls
+from provtypes.llm.toolcalls import call_steps, link_tool_calls
 from tests.llm.data import documents, odd_rows
 
 
@@ -95,3 +95,42 @@ def test_links_orders_and_checks(spark):
     assert problems[3, None] == ["no identifier", "no result"]
     assert got[2, "a"]["call_json"] == '{"arguments":{"n":1,"q":"é"},"id":"a","name":"find","type":"tool_call"}'
     assert json.loads(got[1, "b"]["result_json"]) == {"content": None, "id": "b", "type": "tool_result"}
+
+
+def plain_steps(needs):
+    """Steps of one conversation's calls: the longest chain of needs, none in circles."""
+    steps = {}
+    while ready := {c: 1 + max((steps[n] for n in own), default=-1) for c, own in needs.items() if c not in steps and all(n in steps for n in own)}:
+        steps.update(ready)
+    return {c: steps.get(c) for c in needs}
+
+
+def test_steps_are_the_longest_chains_of_needs(spark):
+    rng = random.Random(5)
+    rows, want = [], {}
+    for conv in range(120):
+        n = rng.randrange(1, 12)
+        reach = rng.choice([1, 2, n])  # chains, ladders, anything
+        needs = {c: {d for d in rng.sample(range(n), rng.randrange(min(3, n) + 1)) if c < d <= c + reach or rng.random() < 0.03} for c in range(n)}
+        if any(d >= c for c, own in needs.items() for d in own):
+            want |= {(conv, str(c)): s for c, s in plain_steps(needs).items()}
+        else:
+            want |= {(conv, str(c)): 0 for c in needs}
+        rows += [(conv, c, str(c), [str(d) for d in own] + ["elsewhere"]) for c, own in needs.items()]
+    got = call_steps(spark.createDataFrame(rows, "conv_id long, turn int, call_id string, needs array<string>")).collect()
+    assert len(got) == len(want) and {(r.conv_id, r.call_id): r.step for r in got} == want
+
+
+def test_a_chain_of_a_thousand_calls(spark):
+    calls = [(1, t, str(t), [str(t + 1)]) for t in range(1000)]
+    got = call_steps(spark.createDataFrame(calls, "conv_id long, turn int, call_id string, needs array<string>")).collect()
+    assert {int(r.call_id): r.step for r in got} == {t: 999 - t for t in range(1000)}
+
+
+def test_no_tool_calls(spark):
+    empty = link_tool_calls(
+        spark.createDataFrame([], "conv_id long, turn int, call_id string, name string, arguments string, needs array<string>"),
+        spark.createDataFrame([], "conv_id long, turn int, call_id string, content string"),
+        spark.createDataFrame([], "name string, parameter string, type string, required boolean"),
+    )
+    assert empty.count() == 0

@@ -111,3 +111,16 @@ def test_long_runs_take_linear_time(spark):
     rows = [(1, "a" * 300_000, None, None), (2, "1" * 300_000, None, None), (3, "1." * 100_000, None, None), (4, "@" * 200_000 + "a@" * 50_000, None, None), (5, None, None, None)]
     got = pii.personal_data(documents(spark, rows)).collect()
     assert {r["doc_id"]: {s["kind"] for s in r["spans"]} for r in got} == {1: set(), 2: set(), 3: {"ip"}, 4: set(), 5: set()}
+
+
+def test_addresses_with_many_zeros():
+    zeros = "0" * 5000
+    assert pii.spans(f"host {zeros}.1.2.3 or {zeros}9.1.2.3 or 1{zeros}.1.2.3") == [("ip", 5, 5011, 0.6), ("ip", 5015, 10022, 0.5)]
+
+
+def test_repetition_does_not_depend_on_length(monkeypatch):
+    """Different words stay different, however many there are."""
+    monkeypatch.setattr(quality, "WINDOW", 100)
+    text = lambda n: " ".join(f"w{i}" for i in range(n)).encode()
+    assert quality.features(text(1050))[9] == quality.features(text(90))[9] == 0
+    assert quality.features(b"w " * 1000)[9] == 0.99

@@ -264,9 +264,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row for each near-duplicate group: the one with the
-    smallest ``key`` (any one of them if rows repeat it).  Rows without a key
-    are kept."""
-    groups = near_duplicate_groups(docs, key, text, shingle, bits)
-    keep = groups.where(F.col(key) == F.col("component")).select(key).distinct()
-    named = docs.join(keep, key, "left_semi").dropDuplicates([key])
-    return named.select(docs.columns).unionByName(docs.where(F.col(key).isNull()))
+    smallest ``key``, a null one last, and among rows that share it the one with the
+    smallest hash of the text.  So different texts with one key are each judged for
+    themselves, and of repeated rows one stays."""
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    marked = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(marked, "_row", text, shingle, bits)
+    keep = groups.where(F.col("_row") == F.col("component")).select("_row").distinct()
+    return marked.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

@@ -74,3 +74,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r[0] or 0 for r in kept.collect()) == [0, 1, 4, 6, 7]
     assert simhash.drop_near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_that_share_a_key_or_have_none(spark):
+    rng = random.Random(8)
+    one, two, three = (random_text(rng, 60) for _ in range(3))
+    docs = documents(spark, [(1, one, "en", "a"), (1, two, "en", "a"), (2, two, "en", "a"), (3, one, "en", "b"), (None, three, "en", "a"), (None, three, "en", "a"), (None, one, None, "a")])
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, one), (1, two), (None, three)], key=repr)

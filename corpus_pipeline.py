@@ -24,7 +24,7 @@ SHARDS = 16
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without text in any language."""
-    told = language.identify(carried(docs, doc_id=F.col("doc_id"), text=F.col("text")), docs.where(~held_out(F.col("doc_id"))), ["row"])
+    told = language.identify(carried(docs), docs.where(~held_out(F.col("doc_id"))), ["row"], text="row.text")
     return told.where(F.col("lang_pred") != language.UNKNOWN).select(restored(docs))
 
 

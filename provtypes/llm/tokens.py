@@ -37,7 +37,7 @@ from provtypes.llm.text import byte_text, pieces
 
 MAGIC = b"TOKS8B\x00\x01"
 #: Ids after which a file is closed (a longer document still stays whole).
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 #: Bytes of text encoded at once.
 BATCH_BYTES = 4 << 20
 #: Words whose ids a worker remembers.

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provtypes.operators import ktypes
+from provtypes.operators import ktypes, packed
 from provtypes.operators.graph import GRAPH, GraphTables
+from provtypes.operators.lineage import materialise
 
 LONG_COLUMNS = ["dataset", "graph_id", "level", "feature", "n"]
 
@@ -39,13 +40,29 @@ def _variant_levels(
 
 
 def _walk_steps(gt: GraphTables, max_level: int) -> list[DataFrame] | None:
-    if max_level < 0:
-        raise ValueError("max_level must not be negative")
     if max_level < 2:
         return None
     return ktypes.walk_type_steps(gt, max_level, materialise_steps=True)
 
 
+def _features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order: str) -> DataFrame:
+    """Features of both kinds of graphs: those that a task can hold one by one,
+    and larger ones by joins, if there are any."""
+    ktypes.check(variants, order)
+    if max_level < 0:
+        raise ValueError("max_level must not be negative")
+    large = materialise(packed.large_graphs(gt), "large-graphs")
+    if large.isEmpty():
+        return packed.features(gt, variants, max_level, order)
+    rest, split = gt.without(large), gt.only(large)
+    found = packed.features(rest, variants, max_level, order)
+    steps = _walk_steps(split, max_level)
+    for variant in variants:
+        own = _variant_levels(split, variant, max_level, order, steps).withColumn("variant", F.lit(variant))
+        found = found.unionByName(own)
+    return found
+
+
 def graph_features(
     gt: GraphTables, variant: str = "NP", max_level: int = 2, order: str = "seq"
 ) -> DataFrame:
@@ -54,20 +71,12 @@ def graph_features(
     Level 0 counts vertex rows per type; level >= 1 counts vertices per key.
     ``max_level`` above 2 uses all sink-terminated walks (complete mode).
     """
-    return _variant_levels(gt, variant, max_level, order, _walk_steps(gt, max_level))
+    return _features(gt, (variant,), max_level, order).select(*LONG_COLUMNS)
 
 
 def features_by_variant(gt: GraphTables, max_level: int = 2, order: str = "seq") -> DataFrame:
-    """Both variants in one long table with a ``variant`` column; the walk
-    types are computed once and rendered for each variant."""
-    steps = _walk_steps(gt, max_level)
-    parts = [
-        _variant_levels(gt, v, max_level, order, steps).withColumn("variant", F.lit(v))
-        for v in ktypes.VARIANTS
-    ]
-    return parts[0].unionByName(parts[1]).select(
-        *GRAPH, "variant", "level", "feature", "n"
-    )
+    """Both variants in one long table with a ``variant`` column."""
+    return _features(gt, ktypes.VARIANTS, max_level, order).select(*GRAPH, "variant", "level", "feature", "n")
 
 
 def vocabulary(features: DataFrame) -> DataFrame:

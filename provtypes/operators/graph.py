@@ -58,6 +58,18 @@ class GraphTables:
         """Read ``graph_vertices`` and ``graph_edges`` Parquet tables of a folder."""
         return cls(_read(spark, folder, "graph_vertices"), _read(spark, folder, "graph_edges"))
 
+    def _joined(self, graphs: DataFrame, how: str) -> "GraphTables":
+        rows = [t.join(graphs, GRAPH, how) for t in (self.raw_vertices, self.raw_edges)]
+        return GraphTables(*rows, self.vertex_row_id, self.edge_row_id, self.materialise)
+
+    def only(self, graphs: DataFrame) -> "GraphTables":
+        """The rows of the given graphs (``dataset, graph_id``)."""
+        return self._joined(graphs, "left_semi")
+
+    def without(self, graphs: DataFrame) -> "GraphTables":
+        """The rows of all other graphs."""
+        return self._joined(graphs, "left_anti")
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

@@ -41,6 +41,13 @@ def _check_order(order: str) -> None:
         raise ValueError(f"order must be one of {ORDERS}, got {order!r}")
 
 
+def check(variants: tuple[str, ...], order: str) -> None:
+    """An error for unknown variants or orders."""
+    _check_order(order)
+    for variant in variants:
+        _check_variant(variant)
+
+
 def zero_types(gt: GraphTables, variant: str = "NP") -> DataFrame:
     """Level-0 counts: (dataset, graph_id, feature, n) over distinct vertex rows."""
     _check_variant(variant)

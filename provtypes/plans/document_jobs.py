@@ -3,13 +3,16 @@ quarantine, document graphs, the training-matrix job and PROV-N export."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provtypes.operators import dictionary, publish
 from provtypes.operators import features as feat
 from provtypes.operators.graph import GraphTables
 from provtypes.operators.labels import latest_labels
-from provtypes.operators.lineage import materialise
+from provtypes.operators.lineage import checkpoint_dir, materialise, temporary_tables
 from provtypes.sources import provdocs
 from provtypes.sources.tables import read_table
 
@@ -80,16 +83,19 @@ def feature_drift_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of the feature vocabulary per arrival day (UTC) of documents, to
     see when new structures appear.  Every accepted delivery counts, also one
     that a later delivery replaced, as a graph of its own."""
-    parsed = provdocs.parse_documents(_docs(spark, folder)).withColumn("graph_id", F.col("doc_row").cast("string"))
+    features, deliveries = delivery_features(_docs(spark, folder))
+    return feat.vocabulary_growth(features, deliveries.select("dataset", "graph_id", "day"))
+
+
+def delivery_features(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """NP and P features of levels 0..2 of every accepted delivery, each a graph of
+    its own named by its ``doc_row``, and the deliveries: dataset, graph_id,
+    file_name, day (UTC)."""
     since_epoch = F.floor(F.unix_seconds("arrived_at") / 86400).cast("int")
-    accepted = materialise(
-        parsed.where(F.col("reason").isNull()).select(
-            "dataset", "graph_id", "reason", "records", F.date_add(F.lit("1970-01-01").cast("date"), since_epoch).alias("day")
-        ),
-        "deliveries",
-    )
-    features = feat.features_by_variant(document_graphs(provdocs.records_of(accepted)), 2)
-    return feat.vocabulary_growth(features, accepted.select("dataset", "graph_id", "day"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), since_epoch).alias("day")
+    parsed = provdocs.parse_documents(docs).withColumn("graph_id", F.col("doc_row").cast("string"))
+    accepted = materialise(parsed.where(F.col("records").isNotNull()).select("dataset", "graph_id", "file_name", "records", day), "deliveries")
+    return feat.features_by_variant(document_graphs(provdocs.records_of(accepted)), 2), accepted.drop("records")
 
 
 def generate_training_matrices(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +109,37 @@ def generate_training_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return fm.join(labels, ["dataset", "graph_id"], "inner").select(
         "dataset", "graph_id", "variant", "label", "features"
     )
+
+
+def write_stable_vectors(spark: SparkSession, docs: DataFrame, labels: DataFrame, out_dir: str) -> str:
+    """Training vectors of the latest accepted documents with lasting feature
+    numbers (see :mod:`provtypes.operators.dictionary`).
+
+    ``docs`` and ``labels`` are all deliveries and manifest rows so far.  A numbering
+    that an earlier run published in ``out_dir`` is extended.  The returned folder
+    holds ``dictionary`` and ``vectors``, published together."""
+    before = publish.published(spark, out_dir)
+    run = publish.new_run(spark, out_dir, replace=True)
+    with temporary_tables(spark):
+        features, deliveries = delivery_features(docs)
+        features = materialise(features, "delivery-features")
+        known = spark.read.parquet(f"{before}/dictionary") if before else None
+        seen = features.join(deliveries, ["dataset", "graph_id"]).select("dataset", "variant", "feature", "day")
+        dictionary.extended(seen, known).write.parquet(f"{run}/dictionary")
+        latest = provdocs.latest_deliveries(docs.select("dataset", "file_name", "doc_row", "arrived_at")).select(
+            "dataset", F.col("doc_row").cast("string").alias("delivery"), provdocs.graph_name(F.col("file_name")).alias("graph_id")
+        )
+        current = features.withColumnRenamed("graph_id", "delivery").join(latest, ["dataset", "delivery"])
+        labelled = current.join(latest_labels(labels).select("dataset", "graph_id", "label"), ["dataset", "graph_id"])
+        keys = ["dataset", "graph_id", "variant", "label"]
+        dictionary.vectors(labelled, spark.read.parquet(f"{run}/dictionary"), keys).write.parquet(f"{run}/vectors")
+    publish.publish(spark, out_dir, run, replace=True)
+    return run
+
+
+def stable_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Training vectors with numbered columns that never move: dataset, graph_id,
+    variant, label, numbers, counts."""
+    docs = _docs(spark, folder)
+    out = f"{checkpoint_dir(docs)}/vectors-{uuid.uuid4().hex}"
+    return spark.read.parquet(f"{write_stable_vectors(spark, docs, read_table(spark, folder, 'graph_labels'), out)}/vectors")

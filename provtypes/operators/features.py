@@ -175,11 +175,8 @@ def vocabulary_growth(features: DataFrame, arrivals: DataFrame, max_level: int =
 
 def approx_vocab_size(features: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct features per (dataset, variant, level) by HyperLogLog++,
-    with the exact number of graphs carrying a feature at that level.
-
-    Each graph contributes each feature once, so ``graphs`` is a count of
-    distinct graph ids, also computed without a global distinct.
-    """
+    so the vocabulary is never brought together; ``graphs``, the number of graphs
+    with a feature at that level, is exact."""
     return features.groupBy("dataset", "variant", "level").agg(
         F.approx_count_distinct("feature", rsd).alias("approx_features"),
         F.countDistinct("graph_id").alias("graphs"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from provtypes.operators import features as feat
+from provtypes.operators.lineage import temporary_tables
 from provtypes.sources import provdocs
 from provtypes.streaming import changelog
 from provtypes.streaming.tables import read_arrivals
@@ -49,7 +50,13 @@ def _current_versions(spark: SparkSession, log_dir: str, before_batch: int) -> D
 
 
 def process_batch(batch: DataFrame, batch_id: int, log_dir: str, features: bool = False) -> None:
-    """Handle one micro-batch of deliveries (see the module docstring)."""
+    """Handle one micro-batch of deliveries (see the module docstring); its
+    intermediate tables are removed at the end."""
+    with temporary_tables(batch.sparkSession):
+        _log_batch(batch, batch_id, log_dir, features)
+
+
+def _log_batch(batch: DataFrame, batch_id: int, log_dir: str, features: bool) -> None:
     spark = batch.sparkSession
     candidates = provdocs.latest_deliveries(batch)
     current = _current_versions(spark, log_dir, batch_id)

@@ -37,6 +37,15 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
+def new_folder(df: DataFrame, name: str) -> str:
+    """A new folder below the checkpoint folder, for files that all executors must
+    reach; an error without such a folder."""
+    base = checkpoint_dir(df)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and return a DataFrame with a short plan: a table
     written once to the checkpoint folder (one computation, unlike an eager

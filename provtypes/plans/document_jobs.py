@@ -3,8 +3,6 @@ quarantine, document graphs, the training-matrix job and PROV-N export."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from provtypes.operators import dictionary, publish
 from provtypes.operators import features as feat
 from provtypes.operators.graph import GraphTables
 from provtypes.operators.labels import latest_labels
-from provtypes.operators.lineage import checkpoint_dir, materialise, temporary_tables
+from provtypes.operators.lineage import materialise, new_folder, temporary_tables
 from provtypes.sources import provdocs
 from provtypes.sources.tables import read_table
 
@@ -141,5 +139,5 @@ def stable_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Training vectors with numbered columns that never move: dataset, graph_id,
     variant, label, numbers, counts."""
     docs = _docs(spark, folder)
-    out = f"{checkpoint_dir(docs)}/vectors-{uuid.uuid4().hex}"
+    out = new_folder(docs, "vectors")
     return spark.read.parquet(f"{write_stable_vectors(spark, docs, read_table(spark, folder, 'graph_labels'), out)}/vectors")

@@ -3,12 +3,10 @@ tables from exported CSV feature matrices."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from provtypes.operators import export, publish
-from provtypes.operators.lineage import checkpoint_dir, temporary_tables
+from provtypes.operators.lineage import new_folder, temporary_tables
 from provtypes.sources import csv_matrices, folders
 from provtypes.sources.tables import read_table
 
@@ -73,5 +71,5 @@ def provn_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     documents back as vertices and edges, numbered in their order:
     (dataset, graph_id, part, pos, id, type, primitive_type, src, dst, rel)."""
     lines = export.provn_lines(*_delivered(spark, folder))
-    out = f"{checkpoint_dir(lines)}/provn-{uuid.uuid4().hex}"
+    out = new_folder(lines, "provn")
     return export.read_documents(spark, export.write_documents(lines, out))

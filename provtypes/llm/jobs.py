@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from provtypes.llm import decontaminate, language, mixing, neighbours, pii, quality, repair, runs, search, sharding, simhash, tokens
 from provtypes.llm.text import word_count
-from provtypes.operators.lineage import checkpoint_dir, materialise
+from provtypes.operators.lineage import materialise, new_folder
 from provtypes.sources.tables import read_table
 
 
@@ -210,7 +209,7 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None,
     folder and reads them back: ``doc_id, start, n_tokens, ids_crc32``.
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
     docs = read_table(spark, folder, "documents")
-    out = f"{checkpoint_dir(docs)}/tokens-{uuid.uuid4().hex}"
+    out = new_folder(docs, "tokens")
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     materialise(tokens.write_tokens(docs, out, path, end_id), "token-files")
     return tokens.read_tokens(spark, out, with_ids=False).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")

@@ -56,8 +56,10 @@ class KdTree:
     leaves: dict[int, int] = field(default_factory=dict)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with column ``shard``; no shuffle, one small table a level."""
-        at = rows.withColumn("_node", F.lit(1)).withColumn("_at", F.array(*self.dims))
+        """``rows`` with column ``shard``, which takes the place of one they had; no
+        shuffle, one small table a level.  Repeated rows share a shard, and an empty
+        table stays empty."""
+        at = rows.withColumn("_node", F.lit(1)).withColumn("_at", F.array(*self.dims)).drop("shard")
         for cuts in self.levels:
             at = _step(at, cuts)
         leaves = small_table(rows.sparkSession, ["_node", "shard"], list(self.leaves.items()))

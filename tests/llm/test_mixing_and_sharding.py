@@ -82,3 +82,12 @@ def test_odd_rows_all_get_a_shard(spark):
     docs = documents(spark, odd_rows(random.Random(2)))
     assert len(shards(docs, 4)) == docs.count()
     assert shards(docs.where(F.lit(False)), 4) == []
+
+
+def test_an_earlier_shard_column_is_replaced(spark):
+    rows = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("before").alias("shard"))
+    tree = sharding.kd_tree(rows, [F.col("doc_id") * 1.0], F.lit(1), F.col("doc_id"), F.col("doc_id"), shards=4)
+    placed = tree.assign(rows)
+    assert placed.columns == ["doc_id", "shard"]
+    assert Counter(r.shard for r in placed.collect()) == {n: 50 for n in range(4)}
+    assert tree.assign(rows.limit(0)).count() == 0

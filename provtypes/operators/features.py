@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from provtypes.operators import ktypes, packed
 from provtypes.operators.graph import GRAPH, GraphTables
-from provtypes.operators.lineage import materialise
 
 LONG_COLUMNS = ["dataset", "graph_id", "level", "feature", "n"]
 
@@ -51,11 +50,10 @@ def _features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order:
     ktypes.check(variants, order)
     if max_level < 0:
         raise ValueError("max_level must not be negative")
-    large = materialise(packed.large_graphs(gt), "large-graphs")
-    if large.isEmpty():
-        return packed.features(gt, variants, max_level, order)
-    rest, split = gt.without(large), gt.only(large)
+    rest, split = packed.split(gt, packed.large_graphs(gt))
     found = packed.features(rest, variants, max_level, order)
+    if split is None:
+        return found
     steps = _walk_steps(split, max_level)
     for variant in variants:
         own = _variant_levels(split, variant, max_level, order, steps).withColumn("variant", F.lit(variant))

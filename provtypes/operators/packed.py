@@ -11,7 +11,7 @@ feature keys.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,12 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provtypes.operators.graph import GRAPH, GraphTables
+from provtypes.operators.lineage import materialise
 
 #: Vertex and edge rows of a graph that one task holds at most.
 MOST_ROWS = 200_000
 
-FEATURES = "dataset string, graph_id string, variant string, level int, feature string, n long"
+FEATURES = "variant string, level int, feature string, n long"
 
+_ARROW = {
+    "string": pa.string(), "int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()), "array<long>": pa.list_(pa.int64()),
+}
 _ESCAPES = str.maketrans({"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"})
 
 
@@ -117,11 +122,20 @@ def large_graphs(gt: GraphTables, most_rows: int = MOST_ROWS) -> DataFrame:
     return rows.groupBy(*GRAPH).count().where(F.col("count") > most_rows).select(*GRAPH)
 
 
-def features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order: str) -> DataFrame:
-    """Features of all graphs of ``gt``, each of which must fit into memory:
-    dataset, graph_id, variant, level, feature, n.  Rows that share a row id are
-    copies and count once."""
-    canonical = order == "canonical"
+def split(gt: GraphTables, large: DataFrame) -> tuple[GraphTables, GraphTables | None]:
+    """The graphs that one task can hold, and the ``large`` ones, if there are any."""
+    large = materialise(large, "large-graphs")
+    return (gt, None) if large.isEmpty() else (gt.without(large), gt.only(large))
+
+
+def each_graph(gt: GraphTables, find: Callable[[list[tuple], list[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
+    """The rows that ``find(vertices, edges)`` gives for each graph of ``gt``, each of
+    which must fit into memory: dataset, graph_id and ``columns``.
+
+    ``vertices`` are ``id, type, primitive type`` and ``edges`` ``seq, src, dst,
+    relation``, both in order.  Rows that share a row id are copies and count once."""
+    schema = f"dataset string, graph_id string, {columns}"
+    names, kinds = zip(*(c.split(" ") for c in schema.split(", ")))
     stream = _rows(gt).repartition(*GRAPH).sortWithinPartitions(*GRAPH, "part", "seq", "row_id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -129,8 +143,7 @@ def features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order:
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def table(found: list[tuple]) -> pa.RecordBatch:
-        types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], [c.split()[0] for c in FEATURES.split(", ")])
+        return pa.RecordBatch.from_arrays([pa.array(c, _ARROW[k]) for c, k in zip(zip(*found), kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
@@ -140,11 +153,19 @@ def features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order:
                 if (part, row_id) != before:
                     (edges if part else vertices).append((seq, a, b, c) if part else (a, b, c))
                 before = part, row_id
-            found += [(*graph, *f) for f in graph_features(vertices, edges, variants, max_level, canonical)]
-            if len(found) > 20_000:
-                yield table(found)
-                found = []
+            for row in find(vertices, edges):
+                found.append((*graph, *row))
+                if len(found) > 20_000:
+                    yield table(found)
+                    found = []
         if found:
             yield table(found)
 
-    return stream.mapInArrow(run, FEATURES)
+    return stream.mapInArrow(run, schema)
+
+
+def features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order: str) -> DataFrame:
+    """Features of all graphs of ``gt``, each of which must fit into memory:
+    dataset, graph_id, variant, level, feature, n."""
+    canonical = order == "canonical"
+    return each_graph(gt, lambda vertices, edges: graph_features(vertices, edges, variants, max_level, canonical), FEATURES)

@@ -11,14 +11,21 @@ totals so that reports never enumerate the walks they count.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provtypes.operators import packed
 from provtypes.operators.graph import GRAPH, GraphTables
 from provtypes.operators.lineage import cut_lineage
 
 
+def _clean(vertices: list[tuple], edges: list[tuple]) -> list[tuple]:
+    """The edges of one graph whose two ends are vertices of it."""
+    ids = {v[0] for v in vertices} - {None}
+    return [e for e in edges if e[1] in ids and e[2] in ids]
+
 
 def vertex_names(n: int) -> list[str]:
     """Column names of the first ``n`` vertices of a walk: a to z, then v26, ..."""
@@ -300,10 +307,6 @@ def _grow(frontier_seed: DataFrame, step) -> DataFrame:
         frontier = new
 
 
-#: Graphs of up to this many edges are measured one to a call, in memory.
-SMALL_GRAPH_EDGES = 300_000
-
-
 def walk_depth(src: list[str], dst: list[str]) -> tuple[int | None, bool]:
     """Depth and cyclic flag of one graph, in time proportional to its edges.
 
@@ -336,25 +339,24 @@ def walk_depth(src: list[str], dst: list[str]) -> tuple[int | None, bool]:
     return (None if stuck or depth < 0 else depth), stuck or len(reach) < len(vertices)
 
 
-def max_walk_depth(gt: GraphTables, small: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def max_walk_depth(gt: GraphTables, small: int = packed.MOST_ROWS) -> DataFrame:
     """Longest sink-terminated walk per graph with at least one clean edge:
     ``dataset, graph_id, depth, cyclic``.
 
-    Graphs of at most ``small`` edges, which is nearly all of them, are grouped
-    and measured by :func:`walk_depth`; larger ones are peeled on the cluster."""
+    Graphs of at most ``small`` rows, which is nearly all of them, are measured one
+    after another by :func:`walk_depth`; larger ones are peeled on the cluster."""
 
-    def measure(edges: pd.DataFrame) -> pd.DataFrame:
-        depth, cyclic = walk_depth(edges.src.tolist(), edges.dst.tolist())
-        own = {"dataset": edges.dataset.iloc[0], "graph_id": edges.graph_id.iloc[0], "cyclic": cyclic}
-        return pd.DataFrame([own]).assign(depth=pd.array([depth], "Int32"))
+    def measure(vertices: list[tuple], edges: list[tuple]) -> Iterator[tuple]:
+        edges = _clean(vertices, edges)
+        if edges:
+            yield walk_depth([e[1] for e in edges], [e[2] for e in edges])
 
-    edges = cut_lineage(gt.clean_edges().select(*GRAPH, "src", "dst").distinct())
-    large = edges.groupBy(*GRAPH).count().where(F.col("count") > small).select(*GRAPH)
-    held = edges.join(large, GRAPH, "left_anti")
-    depths = held.groupBy(*GRAPH).applyInPandas(measure, "dataset string, graph_id string, depth int, cyclic boolean")
-    if large.isEmpty():
+    rest, large = packed.split(gt, packed.large_graphs(gt, small))
+    depths = packed.each_graph(rest, measure, "depth int, cyclic boolean").na.drop(subset=GRAPH)
+    if large is None:
         return depths
-    return depths.unionByName(large_graph_depths(edges.join(large, GRAPH, "left_semi")))
+    edges = large.clean_edges().select(*GRAPH, "src", "dst").distinct()
+    return depths.unionByName(large_graph_depths(cut_lineage(edges)))
 
 
 def large_graph_depths(e: DataFrame) -> DataFrame:
@@ -386,7 +388,7 @@ def large_graph_depths(e: DataFrame) -> DataFrame:
         return cand.join(known, [*GRAPH, "v"], "left_anti")
 
     reach = _grow(sinks, reach_step)
-    er = e.join(reach.withColumnRenamed("v", "dst"), [*GRAPH, "dst"], "left_semi")
+    er = cut_lineage(e.join(reach.withColumnRenamed("v", "dst"), [*GRAPH, "dst"], "left_semi"))
     out_deg = er.groupBy(*GRAPH, F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
 
     # peel: a vertex is settled at round r when all its successors in R are settled

@@ -177,3 +177,10 @@ def test_depth_of_a_long_chain_and_rows_of_zeros(spark):
     assert [r["depth"] for r in walks.max_walk_depth(gt).collect()] == [5000]
     short = made_up_graphs(spark, [("one", "a", "b")])
     assert sorted(tuple(r) for r in walks.mode_comparison(short, (2, 3)).collect()) == [("d", 2, 0, 0, 0), ("d", 3, 0, 0, 0)]
+
+
+def test_small_graphs_are_measured_in_shared_batches(spark):
+    gt = made_up_graphs(spark, [(f"g{i}", "a", "b") for i in range(50)])
+    depths = walks.max_walk_depth(gt)
+    assert "FlatMapGroupsInPandas" not in depths._jdf.queryExecution().toString()
+    assert {r["depth"] for r in depths.collect()} == {1} and depths.count() == 50

@@ -28,7 +28,7 @@ from provtypes.operators import features as feat
 from provtypes.operators.lineage import temporary_tables
 from provtypes.sources import provdocs
 from provtypes.streaming import changelog
-from provtypes.streaming.tables import read_arrivals
+from provtypes.streaming.tables import BATCH_BYTES, read_arrivals
 
 DOC_SCHEMA = "doc_row BIGINT, dataset STRING, file_name STRING, format STRING, body STRING, arrived_at TIMESTAMP"
 FILE = ["dataset", "file_name"]
@@ -91,11 +91,11 @@ def start(
     log_dir: str,
     checkpoint_dir: str,
     features: bool = False,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the document stream over ``source_dir``."""
-    docs = read_arrivals(spark, source_dir, DOC_SCHEMA, files_per_trigger)
+    docs = read_arrivals(spark, source_dir, DOC_SCHEMA, bytes_per_trigger)
     w = docs.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda b, i: process_batch(b, i, log_dir, features)
     )

@@ -34,15 +34,19 @@ VERTEX_SCHEMA = (
     "primitive_type STRING, started_at TIMESTAMP, ended_at TIMESTAMP, vote_value INT, loaded_at TIMESTAMP"
 )
 LABEL_SCHEMA = "graph_file STRING, dataset STRING, label STRING, listed_at TIMESTAMP"
+#: Size of the files that one batch of a stream reads at most.
+BATCH_BYTES = 1 << 30
 LABEL_KEYS = ["dataset", "graph_file"]
 LABEL_COLUMNS = ["dataset", "graph_file", "graph_id", "label", "versions"]
 
 
-def read_arrivals(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of the Parquet files arriving in ``source_dir``, oldest first."""
+def read_arrivals(spark: SparkSession, source_dir: str, schema: str, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Stream of the Parquet files arriving in ``source_dir``, oldest first.  A batch
+    takes as many waiting files as ``bytes_per_trigger`` allows: each batch commits
+    the whole streaming state, which costs far more than reading a small file."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("latestFirst", "false")
         .parquet(source_dir)
     )

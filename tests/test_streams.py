@@ -28,3 +28,10 @@ def test_waiting_rows_are_loaded_together(spark, scratch_dir):
     source, out, checkpoint = _arrivals(spark, scratch_dir, tables.EDGE_SCHEMA, row)
     assert _batches(tables.start_row_ingest(spark, source, out, checkpoint)) == 1
     assert sorted(r["erow_id"] for r in tables.loaded_rows(spark, out).collect()) == list(range(FILES // 2))
+
+
+def test_waiting_labels_are_merged_together(spark, scratch_dir):
+    row = lambda i: ("g.json", "d", f"label {i}", DAY + datetime.timedelta(days=i))
+    source, out, checkpoint = _arrivals(spark, scratch_dir, tables.LABEL_SCHEMA, row)
+    assert _batches(tables.start_label_updates(spark, source, out, checkpoint)) == 1
+    assert [tuple(r) for r in tables.current_labels(spark, out).collect()] == [("d", "g.json", "g", f"label {FILES - 1}", FILES)]

@@ -35,3 +35,17 @@ def test_waiting_labels_are_merged_together(spark, scratch_dir):
     source, out, checkpoint = _arrivals(spark, scratch_dir, tables.LABEL_SCHEMA, row)
     assert _batches(tables.start_label_updates(spark, source, out, checkpoint)) == 1
     assert [tuple(r) for r in tables.current_labels(spark, out).collect()] == [("d", "g.json", "g", f"label {FILES - 1}", FILES)]
+
+
+def _documents(spark, scratch_dir, features):
+    """The log after ``FILES`` deliveries of one made-up document, which grows."""
+    body = lambda i: "\n".join(["document", "default <urn:d/>", *(f"entity(e{n})" for n in range(i + 1)), "endDocument"])
+    row = lambda i: (i, "d", "g.provn", "provn", body(i), DAY + datetime.timedelta(days=i))
+    source, out, checkpoint = _arrivals(spark, scratch_dir, documents.DOC_SCHEMA, row)
+    assert _batches(documents.start(spark, source, out, checkpoint, features=features)) == 1
+    return out
+
+
+def test_waiting_documents_are_parsed_together(spark, scratch_dir):
+    records = documents.current_records(spark, _documents(spark, scratch_dir, False))
+    assert records.where("kind = 'entity'").count() == FILES

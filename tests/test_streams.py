@@ -49,3 +49,8 @@ def _documents(spark, scratch_dir, features):
 def test_waiting_documents_are_parsed_together(spark, scratch_dir):
     records = documents.current_records(spark, _documents(spark, scratch_dir, False))
     assert records.where("kind = 'entity'").count() == FILES
+
+
+def test_features_of_waiting_documents_are_counted_together(spark, scratch_dir):
+    found = documents.current_features(spark, _documents(spark, scratch_dir, True))
+    assert [tuple(r) for r in found.where("variant = 'NP'").collect()] == [("d", "g", "NP", 0, "ent", FILES)]

@@ -11,7 +11,10 @@ totals so that reports never enumerate the walks they count.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,20 +133,51 @@ def assert_fanout_within(gt: GraphTables, limit: int = 10000) -> None:
 # ----------------------------------------------------------------- greedy
 
 
-def _greedy_state(gt: GraphTables) -> DataFrame:
-    pairs = edge_pairs(gt)
-    return pairs.select(
-        *GRAPH,
-        "seq1",
-        "seq2",
-        F.array("a", "b", "c").alias("verts"),
-        F.col("b").alias("last_src"),
-        F.col("c").alias("last_dst"),
-        F.lit(2).alias("len"),
-        F.lit(None).cast("bigint").alias("cur1"),
-        F.lit(None).cast("bigint").alias("cur2"),
-        F.lit(0).alias("pass_no"),
-    )
+def greedy_tails(edges: list[tuple], k: int) -> dict[tuple, tuple]:
+    """The vertices that the greedy mode adds to a walk whose second edge is the key,
+    ``src, dst``, for the walks that are kept; see :func:`greedy_walks_raw`.
+    ``edges`` are ``seq, src, dst, ...`` of one graph, in order."""
+    copies, outs = defaultdict(list), defaultdict(list)
+    for seq, src, dst, *_ in edges:
+        copies[src, dst].append(seq)
+        outs[src].append((seq, dst))
+
+    def following(last: tuple, cursor: tuple | None) -> tuple | None:
+        ahead, own = outs.get(last[1]), copies[last]
+        if not ahead:
+            return None
+        if cursor is None:
+            return own[0], *ahead[0]
+        at = bisect_left(own, cursor[0])
+        if at < len(own) and own[at] == cursor[0]:
+            later = bisect_right(ahead, cursor[1], key=lambda e: e[0])
+            if later < len(ahead):
+                return own[at], *ahead[later]
+            at = bisect_right(own, cursor[0])
+        return (own[at], *ahead[0]) if at < len(own) else None
+
+    tails = {}
+    for start in copies:
+        last, added = start, []
+        for _ in range(k - 1):
+            cursor = None
+            while len(added) <= k - 2 and (hit := following(last, cursor)):
+                cursor, last = hit[:2], (last[1], hit[2])
+                added.append(hit[2])
+        if len(added) == k - 2:
+            tails[start] = tuple(added)
+    return tails
+
+
+def _greedy_paths(edges: list[tuple], k: int) -> Iterator[tuple[int, int, list[str]]]:
+    """``seq1, seq2, verts`` of the greedy walks of one graph."""
+    tails, outs = greedy_tails(edges, k), defaultdict(list)
+    for seq, src, dst, *_ in edges:
+        if (src, dst) in tails:
+            outs[src].append((seq, dst))
+    for seq, src, dst, *_ in edges:
+        for seq2, end in outs.get(dst, ()):
+            yield seq, seq2, [src, dst, end, *tails[dst, end]]
 
 
 def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
@@ -156,16 +190,29 @@ def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
     moves the cursor there.  After ``k - 1`` passes a walk with exactly ``k``
     edges is kept; a walk that ever exceeds ``k`` is discarded.
 
+    How a walk goes on depends on its second edge only, so each distinct edge
+    is followed once.  Graphs that a task can hold are walked in memory.
+    Output columns: dataset, graph_id, seq1, seq2, verts (the k+1 vertices).
+    """
+    if k < 2:
+        raise ValueError("greedy walks need k >= 2")
+    rest, large = packed.split(gt, packed.large_graphs(gt))
+    found = packed.each_graph(
+        rest, lambda vertices, edges: _greedy_paths(_clean(vertices, edges), k), "seq1 long, seq2 long, verts array<string>"
+    ).na.drop(subset=GRAPH)
+    return found if large is None else found.unionByName(large_graph_greedy_walks(large, k))
+
+
+def large_graph_greedy_walks(gt: GraphTables, k: int) -> DataFrame:
+    """:func:`greedy_walks_raw` by joins that split a graph over tasks.
+
     One loop step advances every walk by one match or ends its pass, so
     ``2 (k - 1)`` steps are enough.  The next match after cursor (c1, c2)
     for last edge (u, v) is the smallest (seq_x, seq_y) over copies x of
     (u, v) and out-edges y of v with (seq_x, seq_y) > (c1, c2): for copies
     with seq_x > c1 it is v's first out-edge, and only for a copy with
     seq_x = c1 (a walk running round a self loop) is a later out-edge needed.
-    Output columns: dataset, graph_id, seq1, seq2, verts (the k+1 vertices).
     """
-    if k < 2:
-        raise ValueError("greedy walks need k >= 2")
     clean = gt.clean_edges()
     copies = clean.select(
         *GRAPH, F.col("src").alias("last_src"), F.col("dst").alias("last_dst"), F.col("edge_seq").alias("seq_x")
@@ -180,8 +227,17 @@ def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
         F.col("edge_seq").alias("seq_y"),
         F.col("dst").alias("dst_y"),
     )
-    state = _greedy_state(gt)
-    keys = [*GRAPH, "seq1", "seq2"]
+    keys = [*GRAPH, "b", "c"]
+    state = clean.select(*GRAPH, F.col("src").alias("b"), F.col("dst").alias("c")).distinct().select(
+        *keys,
+        F.array("b", "c").alias("verts"),
+        F.col("b").alias("last_src"),
+        F.col("c").alias("last_dst"),
+        F.lit(2).alias("len"),
+        F.lit(None).cast("bigint").alias("cur1"),
+        F.lit(None).cast("bigint").alias("cur2"),
+        F.lit(0).alias("pass_no"),
+    )
     carried = ["verts", "last_src", "last_dst", "len", "cur1", "cur2", "pass_no"]
     for step in range(2 * (k - 1)):
         active = (F.col("pass_no") < k - 1) & (F.col("len") <= k)
@@ -227,7 +283,9 @@ def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
         if step % 2 == 1:
             state = cut_lineage(state)
     done = (F.col("len") == k) & (F.col("pass_no") == k - 1)
-    return state.where(done).select(*keys, "verts")
+    return edge_pairs(gt).join(state.where(done).select(*keys, "verts"), keys).select(
+        *GRAPH, "seq1", "seq2", F.concat(F.array("a"), "verts").alias("verts")
+    )
 
 
 def greedy_walks(gt: GraphTables, k: int = 3) -> DataFrame:
@@ -240,7 +298,26 @@ def greedy_walks(gt: GraphTables, k: int = 3) -> DataFrame:
 def greedy_walk_types(gt: GraphTables, k: int = 3) -> DataFrame:
     """Distinct walk types of greedy walks per start vertex, in the shape of
     :func:`provtypes.operators.ktypes.walk_type_steps` (``ord`` = starting pair)."""
-    w = greedy_walks_raw(gt, k).select(
+
+    def types(vertices: list[tuple], edges: list[tuple]) -> Iterator[tuple]:
+        kinds = {v: (kind, primitive) for v, kind, primitive in vertices}
+        edges, first = _clean(vertices, edges), {}
+        last = {(src, dst): relation for _, src, dst, relation in edges}
+        for seq1, seq2, verts in _greedy_paths(edges, k):
+            key = verts[0], tuple(last[hop] for hop in zip(verts, verts[1:])), kinds[verts[-1]]
+            first[key] = min(first.get(key, (seq1, seq2)), (seq1, seq2))
+        for (vertex, relations, end), order in first.items():
+            yield vertex, relations, *end, order
+
+    rest, large = packed.split(gt, packed.large_graphs(gt))
+    columns = "vertex string, rels array<string>, end_type string, end_primitive string, ord array<long>"
+    found = packed.each_graph(rest, types, columns).na.drop(subset=GRAPH)
+    return found if large is None else found.unionByName(_large_graph_greedy_types(large, k))
+
+
+def _large_graph_greedy_types(gt: GraphTables, k: int) -> DataFrame:
+    """:func:`greedy_walk_types` by joins."""
+    w = large_graph_greedy_walks(gt, k).select(
         *GRAPH, "seq1", "seq2", F.posexplode(F.slice("verts", 1, k)).alias("pos", "src"),
         F.col("verts"),
     ).withColumn("dst", F.col("verts")[F.col("pos") + 1])
@@ -264,29 +341,39 @@ def greedy_walk_types(gt: GraphTables, k: int = 3) -> DataFrame:
 def mode_comparison(gt: GraphTables, ks=(2, 3, 4)) -> DataFrame:
     """Per dataset and k: complete and greedy sink-walk counts and the number
     of graphs where they differ."""
-    counts = sink_walk_counts(gt, max(ks))
-    parts = []
+
+    def counts(vertices: list[tuple], edges: list[tuple]) -> Iterator[tuple]:
+        edges = _clean(vertices, edges)
+        into, sources = Counter(e[2] for e in edges), {e[1] for e in edges}
+        ahead = {v: 1 for v in into if v not in sources}
+        for level in range(1, max(ks) + 1 if edges else 1):
+            longer: Counter = Counter()
+            for _, src, dst, _ in edges:
+                longer[src] += ahead.get(dst, 0)
+            ahead = longer
+            if level in ks:
+                tails = greedy_tails(edges, level)
+                yield level, ahead.total(), sum(into[src] for _, src, dst, _ in edges if (src, dst) in tails)
+
+    rest, large = packed.split(gt, packed.large_graphs(gt))
+    found = packed.each_graph(rest, counts, "k int, complete long, greedy long").na.drop(subset=GRAPH)
+    if large is not None:
+        found = found.unionByName(_large_graph_walk_counts(large, ks))
+    return found.groupBy("dataset", "k").agg(
+        F.sum("complete").alias("complete"), F.sum("greedy").alias("greedy"), F.count_if(F.col("complete") != F.col("greedy")).alias("graphs_differ")
+    ).select("dataset", "k", "complete", "greedy", "graphs_differ")
+
+
+def _large_graph_walk_counts(gt: GraphTables, ks: tuple[int, ...]) -> DataFrame:
+    """``dataset, graph_id, k, complete, greedy`` by joins, for every graph with an edge."""
+    steps, parts = sink_walk_counts(gt, max(ks)), []
     for k in ks:
-        complete = counts[k - 1].groupBy(*GRAPH).agg(F.sum("walks").alias("complete"))
-        greedy = greedy_walks_raw(gt, k).groupBy(*GRAPH).agg(F.count(F.lit(1)).alias("greedy"))
-        per_graph = complete.join(greedy, GRAPH, "full").select(
-            *GRAPH,
-            F.coalesce("complete", F.lit(0)).cast("bigint").alias("complete"),
-            F.coalesce("greedy", F.lit(0)).cast("bigint").alias("greedy"),
-        )
-        parts.append(
-            per_graph.groupBy("dataset").agg(
-                F.sum("complete").cast("bigint").alias("complete"),
-                F.sum("greedy").cast("bigint").alias("greedy"),
-                F.sum(F.when(F.col("complete") != F.col("greedy"), 1).otherwise(0)).cast("bigint").alias("graphs_differ"),
-            ).withColumn("k", F.lit(k))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # a dataset without walks of some length has a row of zeros
-    every = gt.clean_edges().select("dataset").distinct().withColumn("k", F.explode(F.array(*map(F.lit, ks))))
-    return every.join(out, ["dataset", "k"], "left").na.fill(0).select("dataset", "k", "complete", "greedy", "graphs_differ")
+        parts.append(steps[k - 1].select(*GRAPH, F.lit(k).alias("k"), F.col("walks").alias("complete"), F.lit(0).alias("greedy")))
+        parts.append(large_graph_greedy_walks(gt, k).select(*GRAPH, F.lit(k).alias("k"), F.lit(0).alias("complete"), F.lit(1).alias("greedy")))
+    # a graph without walks of some length counts zero
+    every = gt.clean_edges().select(*GRAPH).distinct().withColumn("k", F.explode(F.array(*map(F.lit, ks))))
+    parts.append(every.withColumn("complete", F.lit(0)).withColumn("greedy", F.lit(0)))
+    return reduce(DataFrame.unionByName, parts).groupBy(*GRAPH, "k").agg(F.sum("complete").alias("complete"), F.sum("greedy").alias("greedy"))
 
 
 # ------------------------------------------------------------------ depth

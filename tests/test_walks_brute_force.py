@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from provtypes.operators import walks
+from provtypes.operators import packed, walks
 from provtypes.operators.graph import GraphTables
 from tests.conftest import data_dir
 
@@ -184,3 +184,14 @@ def test_small_graphs_are_measured_in_shared_batches(spark):
     depths = walks.max_walk_depth(gt)
     assert "FlatMapGroupsInPandas" not in depths._jdf.queryExecution().toString()
     assert {r["depth"] for r in depths.collect()} == {1} and depths.count() == 50
+
+
+@pytest.mark.parametrize("corpus", CORPORA)
+def test_greedy_walks_agree_in_memory_and_by_joins(spark, corpus, monkeypatch):
+    """Graphs of over 12 rows go through joins the second time."""
+    folder, original = os.path.join(data_dir(), corpus), packed.large_graphs
+    jobs = [walks.mode_comparison]
+    read = lambda: [Counter(map(str, job(GraphTables.from_folder(spark, folder)).collect())) for job in jobs]
+    whole = read()
+    monkeypatch.setattr(packed, "large_graphs", lambda gt: original(gt, 12))
+    assert read() == whole

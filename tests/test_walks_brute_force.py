@@ -190,7 +190,7 @@ def test_small_graphs_are_measured_in_shared_batches(spark):
 def test_greedy_walks_agree_in_memory_and_by_joins(spark, corpus, monkeypatch):
     """Graphs of over 12 rows go through joins the second time."""
     folder, original = os.path.join(data_dir(), corpus), packed.large_graphs
-    jobs = [lambda gt: walks.greedy_walks(gt, 3), walks.mode_comparison]
+    jobs = [lambda gt: walks.greedy_walks(gt, 3), lambda gt: walks.greedy_walk_types(gt, 3), walks.mode_comparison]
     read = lambda: [Counter(map(str, job(GraphTables.from_folder(spark, folder)).collect())) for job in jobs]
     whole = read()
     monkeypatch.setattr(packed, "large_graphs", lambda gt: original(gt, 12))

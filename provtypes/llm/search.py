@@ -11,8 +11,10 @@ only if the lists that may hold it can together beat the worst of the current
 best k; if the blocks it would lie in cannot, all of them are skipped at once.
 
 The bounds of hundreds of words together beat nearly every document's score, so
-a query of many words, such as a whole document, skips nothing that way.  Its
-posting lists are added up for all documents of the shard instead.
+a query of many words, such as a whole document, skips nothing that way.  Such
+queries are scored in blocks against all documents of the shard: common words by
+one product of matrices, rare words by their posting lists.  Only documents that
+may be among a query's best by these sums are scored again in full precision.
 """
 
 from __future__ import annotations
@@ -38,8 +40,14 @@ SHARD_BYTES = 12 << 20
 POSTINGS = 64
 #: Queries broadcast at a time, and words in them.
 QUERY_BLOCK, QUERY_WORDS = 50_000, 2_000_000
-#: Queries of more words have their posting lists added up.
+#: Queries of more words are scored in blocks.
 MANY_WORDS = 24
+#: Words in more than this share of a shard's documents are common.
+COMMON = 0.04
+#: Cells of a block's scores and of the matrix of common words, and postings added at a time.
+CELLS, MATRIX_CELLS, ADDED = 1 << 20, 1 << 24, 1 << 21
+#: More than the relative error of a block's sums.
+INEXACT = 1e-3
 
 #: Letters and digits stay, A-Z become small, other ASCII signs part words.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -131,30 +139,29 @@ class ShardSearch:
         norm = K1 * (1 - B + B * np.array(row["lengths"], np.float64) / max(mean_length, 1e-9))
         self.gain = tf * (K1 + 1) / (tf + norm[self.docs])
 
-    def search(self, queries: Queries, k: int) -> Iterator[list[tuple[float, int]]]:
-        """For each query the k best ``(score, key)``; of equal scores the smaller key."""
+    def search(self, queries: Queries, k: int, floors: np.ndarray) -> Iterator[tuple[int, list[tuple[float, int]]]]:
+        """The number of each query and its k best ``(score, key)``; of equal scores
+        the smaller key.  Documents below the query's floor may be left out."""
         number = np.fromiter((self.number.get(w, -1) for w in queries.words), np.int64, len(queries.words))
-        for start, end in zip([0, *queries.ends], queries.ends):
+        many = []
+        for n, (start, end) in enumerate(zip([0, *queries.ends], queries.ends)):
+            if end - start > MANY_WORDS:
+                many.append((n, slice(start, end)))
+                continue
             own = number[queries.at[start:end]]
             there = own >= 0
-            lists = [slice(self.ends[n], self.ends[n + 1]) for n in own[there].tolist()]
-            best = self._best_of_sums if end - start > MANY_WORDS else self._best_by_bounds
-            yield best(lists, queries.weights[start:end][there], k) if lists else []
-
-    def _best_of_sums(self, own: list[slice], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        # each document's gains are added in the order of the query's words, so copies score alike
-        gains = np.concatenate([self.gain[s] for s in own]) * np.repeat(weights, [s.stop - s.start for s in own])
-        score = np.bincount(np.concatenate([self.docs[s] for s in own]), gains)
-        floor = np.partition(score, -k)[-k] if k < len(score) else 0.0
-        near = np.flatnonzero((score >= floor) & (score > 0)).tolist()
-        return [(s, -key) for s, key in heapq.nlargest(k, ((float(score[i]), -self.keys[i]) for i in near))]
-
-    def _best_by_bounds(self, own: list[slice], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+            lists = [slice(self.ends[t], self.ends[t + 1]) for t in own[there].tolist()]
+            if lists:
+                yield n, self._best_by_bounds(lists, queries.weights[start:end][there], k, floors[n])
+        if many:
+            yield from BlockSearch(self).search(queries, many, number, k, floors)
+
+    def _best_by_bounds(self, own: list[slice], weights: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
         lists = [PostingList(self.docs[s].tolist(), self.gain[s] * w) for s, w in zip(own, weights)]
         top: list[tuple[float, int]] = []
         while lists:
             lists.sort(key=lambda p: p.doc)
-            floor, bound, pivot = top[0][0] if len(top) == k else 0.0, 0.0, -1
+            floor, bound, pivot = max(least, top[0][0] if len(top) == k else 0.0), 0.0, -1
             for i, p in enumerate(lists):
                 bound += p.most
                 if bound >= floor:
@@ -185,6 +192,85 @@ class ShardSearch:
         return [(s, -key) for s, key in sorted(top, reverse=True)]
 
 
+class BlockSearch:
+    """A shard that is searched with many queries of many words at a time."""
+
+    def __init__(self, shard: ShardSearch):
+        self.keys, self.docs, self.gain = shard.keys, shard.docs, shard.gain
+        self.first = np.array(shard.ends[:-1], np.int64)
+        self.df = np.diff(shard.ends)
+        n = len(self.keys)
+        common = np.flatnonzero(self.df > COMMON * n)
+        common = common[np.argsort(-self.df[common], kind="stable")][: MATRIX_CELLS // n]
+        self.row = np.full(len(self.df), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), n), np.float32)
+        for row, t in zip(self.matrix, common.tolist()):
+            own = slice(shard.ends[t], shard.ends[t + 1])
+            row[self.docs[own]] = self.gain[own]
+        # the words of each document, in order
+        order = np.argsort(self.docs, kind="stable")
+        self.terms, self.gains = np.repeat(np.arange(len(self.df), dtype=np.int32), self.df)[order], self.gain[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(self.docs, minlength=n))).tolist()
+        self.weight = np.zeros(len(self.df))
+
+    def search(self, queries: Queries, many: list[tuple[int, slice]], number: np.ndarray, k: int, floors: np.ndarray) -> Iterator[tuple[int, list[tuple[float, int]]]]:
+        """:meth:`ShardSearch.search` for the queries ``many``, given by their number
+        and the place of their words."""
+        n = len(self.keys)
+        added = np.where((number >= 0) & (self.row[number] < 0), self.df[number], 0)
+        block: list[tuple[int, slice]] = []
+        size = 0
+        for query in many:
+            own = int(added[queries.at[query[1]]].sum())
+            if block and ((len(block) + 1) * n > CELLS or size + own > ADDED):
+                yield from self._search(queries, block, number, k, floors)
+                block, size = [], 0
+            block.append(query)
+            size += own
+        yield from self._search(queries, block, number, k, floors)
+
+    def _search(self, queries: Queries, block: list[tuple[int, slice]], number: np.ndarray, k: int, floors: np.ndarray) -> Iterator[tuple[int, list[tuple[float, int]]]]:
+        n = len(self.keys)
+        term = number[np.concatenate([queries.at[s] for _, s in block])]
+        weight = np.concatenate([queries.weights[s] for _, s in block])
+        query = np.repeat(np.arange(len(block)), [s.stop - s.start for _, s in block])
+        there = term >= 0
+        term, weight, query = term[there], weight[there], query[there]
+        row = self.row[term]
+        common, rare = row >= 0, row < 0
+        weights = np.zeros((len(block), len(self.matrix)), np.float32)
+        weights[query[common], row[common]] = weight[common]
+        count = self.df[term[rare]]
+        at = np.repeat(self.first[term[rare]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        cell = np.repeat(query[rare] * n, count) + self.docs[at]
+        score = np.bincount(cell, self.gain[at] * np.repeat(weight[rare], count), len(block) * n).reshape(-1, n)
+        score += weights @ self.matrix
+        least = floors[[q for q, _ in block]]
+        if k < n:
+            least = np.maximum(least, np.partition(score, n - k, axis=1)[:, n - k])
+        ends = np.searchsorted(query, np.arange(len(block) + 1)).tolist()
+        for i, (q, _) in enumerate(block):
+            near = np.flatnonzero((score[i] >= least[i] * (1 - INEXACT)) & (score[i] > 0))
+            if len(near):
+                own = slice(ends[i], ends[i + 1])
+                exact = self._exact(near, term[own], weight[own])
+                yield q, [(s, -key) for s, key in heapq.nlargest(k, ((s, -self.keys[d]) for s, d in zip(exact, near.tolist())))]
+
+    def _exact(self, near: np.ndarray, term: np.ndarray, weight: np.ndarray) -> list[float]:
+        # gains are added in the order of the words in both ways, so copies score alike
+        if len(near) > 100:
+            order = np.argsort(term)
+            lists = [slice(f, f + c) for f, c in zip(self.first[term[order]].tolist(), self.df[term[order]].tolist())]
+            gains = np.concatenate([self.gain[s] for s in lists]) * np.repeat(weight[order], self.df[term[order]])
+            return np.bincount(np.concatenate([self.docs[s] for s in lists]), gains, len(self.keys))[near].tolist()
+        self.weight[term] = weight
+        lists = [slice(self.starts[d], self.starts[d + 1]) for d in near.tolist()]
+        gains = np.concatenate([self.gains[s] for s in lists]) * self.weight[np.concatenate([self.terms[s] for s in lists])]
+        self.weight[term] = 0
+        return np.bincount(np.repeat(np.arange(len(near)), [s.stop - s.start for s in lists]), gains).tolist()
+
+
 class PostingList:
     """A cursor over the postings of one word, with the maxima of its blocks."""
 
@@ -252,12 +338,14 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queries = shared.value
             best: list[list[tuple[float, int]]] = [[] for _ in queries.keys]
+            floors = np.zeros(len(best))
             for b in batches:
                 for i in range(b.num_rows):
                     own = ShardSearch(b.slice(i, 1).to_pylist()[0], mean)
-                    for n, hits in enumerate(own.search(queries, k)):
-                        if hits:
-                            best[n] = sorted(best[n] + hits, key=lambda hit: (-hit[0], hit[1]))[:k]
+                    for n, hits in own.search(queries, k, floors):
+                        best[n] = sorted(best[n] + hits, key=lambda hit: (-hit[0], hit[1]))[:k]
+                        if len(best[n]) == k:
+                            floors[n] = best[n][-1][0]
             for i in range(0, len(best), 4096):
                 rows = [(q, key, score) for q, hits in zip(queries.keys[i : i + 4096], best[i : i + 4096]) for score, key in hits]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int64(), pa.float64()))], ["q", "key", "score"])

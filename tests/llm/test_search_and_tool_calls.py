@@ -65,6 +65,25 @@ def test_related_documents_count_every_word(spark, scratch_dir):
         assert [s for _, s in got[q]] == pytest.approx([s for _, s in hits])
 
 
+@pytest.mark.parametrize("common", [0.02, 0.5, 1])
+def test_long_queries_are_scored_in_blocks(spark, monkeypatch, common):
+    for name, value in {"SHARD_BYTES": 40_000, "COMMON": common, "CELLS": 2_000, "ADDED": 5_000}.items():
+        monkeypatch.setattr(search, name, value)
+    rng = random.Random(5)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 900}"
+    rows = [(i, " ".join(word() for _ in range(rng.randrange(40, 90)))) for i in range(300)]
+    # one text is there so often that all of its copies tie, in every shard
+    rows += [(1000 + i, rows[7][1]) for i in range(260)]
+    rng.shuffle(rows)
+    queries = [r for r in rows if r[0] < 30]
+    got = {}
+    for r in search.search(documents(spark, [(*r, None, None) for r in rows]).coalesce(1), spark.createDataFrame(queries, "query_id long, text string"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["doc_id"], r["score"]))
+    want = plain_search(rows, queries, 5)
+    assert {q: [key for key, _ in hits] for q, hits in got.items()} == {q: [key for key, _ in hits] for q, hits in want.items()}
+    assert [s for q in want for _, s in got[q]] == pytest.approx([s for hits in want.values() for _, s in hits])
+
+
 TOOLS = [("find", "q", "string", True), ("find", "n", "integer", False), ("now", None, None, None)]
 
 

@@ -10,7 +10,9 @@ graph has to be gathered into one row: :func:`write_documents` range
 partitions the lines by graph and order key and writes each graph's lines
 to its own folder, part files in order.  A graph larger than one task's
 share is split across several consecutive part files instead of being
-funnelled through one task.
+funnelled through one task.  :func:`store_documents` writes the same documents
+into one table, for corpora of so many graphs that creating and listing their
+folders would take longer than everything else.
 """
 
 from __future__ import annotations
@@ -155,19 +157,40 @@ def write_documents(lines: DataFrame, out_dir: str, partitions: int | None = Non
     document.  Range partitioning on (graph, part, seq) keeps each graph's
     lines in order and splits a very large graph over several tasks.
     """
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(n, *GRAPH, "part", "seq", "tie").sortWithinPartitions(*GRAPH, "part", "seq", "tie")
-    ordered.select(*GRAPH, "line").write.mode(mode).partitionBy(*GRAPH).text(out_dir)
+    _ordered(lines, partitions).write.mode(mode).partitionBy(*GRAPH).text(out_dir)
+    return out_dir
+
+
+def store_documents(lines: DataFrame, out_dir: str, partitions: int | None = None, mode: str = "errorifexists") -> str:
+    """Write the documents of :func:`provn_lines` as a Parquet table of their lines,
+    ``dataset, graph_id, line``.  The lines of a graph, in file and row order, form
+    its document."""
+    _ordered(lines, partitions).write.mode(mode).parquet(out_dir)
     return out_dir
 
 
+def _ordered(lines: DataFrame, partitions: int | None) -> DataFrame:
+    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*GRAPH, "part", "seq", "tie"]
+    return lines.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*GRAPH, "line")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The vertices and edges of the documents that :func:`write_documents` wrote:
     dataset, graph_id, part (``vertex`` or ``edge``), pos, id, type,
     primitive_type, src, dst, rel.  ``pos`` numbers each part of a graph from 1.
 
     Documents are read line by line, so one of any size is split over tasks."""
-    lines = folders.read_lines(spark, folder, {"dataset": "string", "graph_id": "string"}).na.fill("", GRAPH)
+    return _ingested(folders.read_lines(spark, folder, {"dataset": "string", "graph_id": "string"}))
+
+
+def read_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_documents` for the table that :func:`store_documents` wrote."""
+    return _ingested(spark.read.parquet(folder).select(*GRAPH, "line", *folders.place()))
+
+
+def _ingested(lines: DataFrame) -> DataFrame:
+    lines = lines.na.fill("", GRAPH)
     parsed = lines.withColumn("record", provn.parsed(F.col("line"))).select(*GRAPH, "file", "block", "row", "record.*")
     records = provdocs.accepted_records(materialise(parsed, "lines"))
     part = F.when(F.col("kind").isin(*ELEMENT_CODES, OTHER_VERTEX), "vertex").otherwise("edge")

@@ -169,6 +169,23 @@ def test_any_text_survives_the_export(spark, scratch_dir):
     assert got == want
 
 
+def test_documents_of_many_graphs_share_files(spark, scratch_dir):
+    from provtypes.operators import export
+
+    sizes = {f"g{i}": 1 for i in range(200)} | {"large": 900}
+    v = [("d", g, i, i, f"v{i % 7}", "ent", None, None, None, None) for g, n in sizes.items() for i in range(n)]
+    e = [("d", g, i, i, f"v{i % 5}", "v0", "der", None, None) for g, n in sizes.items() for i in range(n)]
+    vertices = spark.createDataFrame(v, "dataset string, graph_id string, v_seq long, vrow_id long, vertex_id string, type string, primitive_type string, started_at timestamp, ended_at timestamp, vote_value int")
+    edges = spark.createDataFrame(e, "dataset string, graph_id string, edge_seq long, erow_id long, src string, dst string, rel string, prov_type string, at timestamp")
+    out = export.store_documents(export.provn_lines(vertices, edges), f"{scratch_dir}/out", partitions=6)
+    files = [f for _, _, names in os.walk(out) for f in names if f.startswith("part-")]
+    assert 1 < len(files) <= 6
+    got = sorted(map(tuple, export.read_stored_documents(spark, out).collect()), key=lambda r: r[:4])
+    want = [("d", g, "edge", i + 1, None, None, None, *r) for _, g, i, _, *r, _, _ in e]
+    want += [("d", g, "vertex", i + 1, *r[:3], None, None, None) for _, g, i, _, *r in v]
+    assert got == sorted(want, key=lambda r: r[:4])
+
+
 @pytest.mark.parametrize("corpus", ["sf0.001", "odd"])
 def test_round_trip_over_files(spark, corpus):
     folder = os.path.join(data_dir(), corpus)

@@ -22,7 +22,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
       memory at the target scale; adaptive coalescing merges small ones;
     * folders of PROV documents hold very many files of a few kilobytes: a low
       open cost packs thousands of them into a task;
-    * streaming state (every delivered row id, every manifest row) lives in
+    * streaming state (every delivered row id) lives in
       the RocksDB state store, on local disk of the executors and in the
       checkpoint, rather than on the JVM heap.
     """

@@ -10,10 +10,11 @@ twice.
   every id seen; it is spread over the state store partitions and should use
   the RocksDB provider at scale) and appends first deliveries to a Parquet
   table through the exactly-once file sink.
-* :func:`start_label_updates` keeps, per manifest file, the current label in
-  the streaming aggregation state (latest ``listed_at``, ties: greatest
-  label; an older row arriving late never wins) and logs each micro-batch's
-  changed files; :func:`current_labels` reads the table back.
+* :func:`start_label_updates` logs the manifest rows of each micro-batch and
+  the current label of every file they name (latest ``listed_at``, ties: greatest
+  label; an older row arriving late never wins); :func:`current_labels` reads
+  the table back.  It keeps no streaming state, whose commits would take far
+  longer than the merge itself.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def loaded_rows(spark: SparkSession, table_dir: str, schema: str = EDGE_SCHEMA)
 
 
 def label_state(manifest: DataFrame) -> DataFrame:
-    """Streaming aggregation of manifest rows into the current label per file."""
+    """The current label per file of manifest rows."""
     distinct_rows = manifest.dropDuplicates(["dataset", "graph_file", "label", "listed_at"])
     return distinct_rows.groupBy(*LABEL_KEYS).agg(
         F.max(F.struct("listed_at", "label")).alias("last"),
@@ -92,12 +93,16 @@ def start_label_updates(
     spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the label table in ``log_dir`` from arriving manifest files."""
-    state = label_state(read_arrivals(spark, source_dir, LABEL_SCHEMA))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select(*LABEL_COLUMNS), log_dir, "labels", batch_id)
-
-    w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+        changelog.write_batch(batch, log_dir, "manifest", batch_id)
+        listed = changelog.read_log(batch.sparkSession, log_dir, "manifest", LABEL_SCHEMA).where(F.col(changelog.BATCH) <= batch_id)
+        changed = listed.where(F.col(changelog.BATCH) == batch_id).select(*LABEL_KEYS).distinct().toDF("_dataset", "_file")
+        named = F.col("dataset").eqNullSafe(F.col("_dataset")) & F.col("graph_file").eqNullSafe(F.col("_file"))
+        changelog.write_batch(label_state(listed.join(changed, named, "left_semi")).select(*LABEL_COLUMNS), log_dir, "labels", batch_id)
+
+    rows = read_arrivals(spark, source_dir, LABEL_SCHEMA)
+    w = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

@@ -37,6 +37,20 @@ def test_waiting_labels_are_merged_together(spark, scratch_dir):
     assert [tuple(r) for r in tables.current_labels(spark, out).collect()] == [("d", "g.json", "g", f"label {FILES - 1}", FILES)]
 
 
+def test_labels_are_merged_without_streaming_state(spark, scratch_dir):
+    row = lambda i: (f"g{i % 3}.json", "d", f"label {i}", DAY + datetime.timedelta(days=i))
+    source, out, checkpoint = _arrivals(spark, scratch_dir, tables.LABEL_SCHEMA, row)
+    query = tables.start_label_updates(spark, source, out, checkpoint)
+    query.awaitTermination()
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    # a row older than the stored one and a file that was not there before
+    late = [("g0.json", "d", "old", DAY - datetime.timedelta(days=1)), ("new.json", "d", "first", DAY)]
+    spark.createDataFrame(late, tables.LABEL_SCHEMA).write.mode("append").parquet(source)
+    tables.start_label_updates(spark, source, out, checkpoint).awaitTermination()
+    found = {r["graph_file"]: (r["label"], r["versions"]) for r in tables.current_labels(spark, out).collect()}
+    assert found == {"g0.json": ("label 9", 5), "g1.json": ("label 10", 4), "g2.json": ("label 11", 4), "new.json": ("first", 1)}
+
+
 def _documents(spark, scratch_dir, features):
     """The log after ``FILES`` deliveries of one made-up document, which grows."""
     body = lambda i: "\n".join(["document", "default <urn:d/>", *(f"entity(e{n})" for n in range(i + 1)), "endDocument"])

@@ -7,11 +7,15 @@ matrix (one column per vocabulary feature) are derived from it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provtypes.operators import ktypes, packed
 from provtypes.operators.graph import GRAPH, GraphTables
+from provtypes.operators.lineage import materialise
 
 LONG_COLUMNS = ["dataset", "graph_id", "level", "feature", "n"]
 
@@ -174,11 +178,16 @@ def vocabulary_growth(features: DataFrame, arrivals: DataFrame, max_level: int =
 def approx_vocab_size(features: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct features per (dataset, variant, level) by HyperLogLog++,
     so the vocabulary is never brought together; ``graphs``, the number of graphs
-    with a feature at that level, is exact."""
-    return features.groupBy("dataset", "variant", "level").agg(
-        F.approx_count_distinct("feature", rsd).alias("approx_features"),
-        F.countDistinct("graph_id").alias("graphs"),
-    )
+    with a feature at that level, is exact.
+
+    Graphs are counted apart: beside an exact distinct count, Spark would keep and
+    move a sketch of several kilobytes for each graph."""
+    key = ["dataset", "variant", "level"]
+    features = materialise(features.select(*key, "graph_id", "feature"), "features")
+    sketches = features.groupBy(*key).agg(F.approx_count_distinct("feature", rsd).alias("approx_features"))
+    graphs = features.select(*key, "graph_id").distinct().groupBy(*key).agg(F.count("graph_id").alias("graphs"))
+    same = reduce(and_, (F.col(f"s.{c}").eqNullSafe(F.col(f"g.{c}")) for c in key))
+    return sketches.alias("s").join(graphs.alias("g"), same).select(*(f"s.{c}" for c in key), "approx_features", "graphs")
 
 
 def top_features(features: DataFrame, k: int = 20) -> DataFrame:

@@ -97,3 +97,12 @@ def test_scores_of_several_classifiers(spark, mid_dir):
     groups = {tuple(r) for r in training.labelled_long(spark, mid_dir).select("dataset", "variant").distinct().collect()}
     assert {(r.dataset, r.variant) for r in rows} == groups and len(rows) == len(groups) * 16
     assert all(0 <= r.value <= 1 for r in rows)
+
+
+def test_no_sketch_is_kept_for_each_graph(spark):
+    rows = [("d", f"g{i}", "NP", i % 2, f"f{i % 5}", 1) for i in range(40)]
+    found = features.approx_vocab_size(spark.createDataFrame(rows, "dataset string, graph_id string, variant string, level int, feature string, n long"))
+    assert sorted(map(tuple, found.collect())) == [("d", "NP", 0, 5, 20), ("d", "NP", 1, 5, 20)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate" in line]
+    assert sketches and not any("graph_id" in line for line in sketches)

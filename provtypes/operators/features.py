@@ -33,7 +33,7 @@ def _variant_levels(
 ) -> DataFrame:
     parts = [ktypes.zero_types(gt, variant).select(*GRAPH, F.lit(0).alias("level"), "feature", "n")]
     if max_level >= 1:
-        parts.append(_count_level(ktypes.one_types(gt, variant, order), 1))
+        parts.append(_count_level(ktypes.large_graph_one_types(gt, variant, order), 1))
     for k in range(2, max_level + 1):
         parts.append(_count_level(ktypes.render_walk_types(steps[k - 1], variant, order), k))
     out = parts[0]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provtypes.functions import render
+from provtypes.operators import packed
 from provtypes.operators.graph import GRAPH, GraphTables
 from provtypes.operators.lineage import materialise
 
@@ -59,6 +60,17 @@ def zero_types(gt: GraphTables, variant: str = "NP") -> DataFrame:
     )
 
 
+def _one_types(gt: GraphTables, variants: tuple[str, ...], order: str) -> DataFrame:
+    """Level-1 types with their ``variant``: graphs that a task can hold are typed one
+    by one, larger ones by joins."""
+    check(variants, order)
+    rest, large = packed.split(gt, packed.large_graphs(gt))
+    found = packed.one_types(rest, variants, order)
+    for variant in variants if large is not None else ():
+        found = found.unionByName(large_graph_one_types(large, variant, order).withColumn("variant", F.lit(variant)))
+    return found
+
+
 def one_types(gt: GraphTables, variant: str = "NP", order: str = "seq") -> DataFrame:
     """Level-1 type of every vertex with an outgoing clean edge.
 
@@ -66,6 +78,11 @@ def one_types(gt: GraphTables, variant: str = "NP", order: str = "seq") -> DataF
     items follow ``edge_seq``; with ``order='canonical'`` they are sorted by
     their rendered text, so reorderings of the same edges give one key.
     """
+    return _one_types(gt, (variant,), order).drop("variant")
+
+
+def large_graph_one_types(gt: GraphTables, variant: str = "NP", order: str = "seq") -> DataFrame:
+    """:func:`one_types` by joins that split a graph over tasks."""
     _check_variant(variant)
     _check_order(order)
     vt = render.end_key(variant, "dst_type", "dst_primitive")
@@ -82,11 +99,7 @@ def one_types(gt: GraphTables, variant: str = "NP", order: str = "seq") -> DataF
 
 def one_types_distinct(gt: GraphTables) -> DataFrame:
     """Distinct level-1 keys per graph and variant: (dataset, graph_id, variant, feature)."""
-    parts = [
-        one_types(gt, v).select(*GRAPH, F.lit(v).alias("variant"), "feature").distinct()
-        for v in VARIANTS
-    ]
-    return parts[0].unionByName(parts[1])
+    return _one_types(gt, VARIANTS, "seq").select(*GRAPH, "variant", "feature").distinct()
 
 
 def walk_type_steps(gt: GraphTables, max_level: int, materialise_steps: bool = False) -> list[DataFrame]:

@@ -54,18 +54,27 @@ def _walk_key(walks: list[tuple[str, ...]]) -> str:
     return _listed([f"({', '.join(column)})" for column in zip(*walks)])
 
 
-def graph_features(vertices: list[tuple], edges: list[tuple], variants: tuple[str, ...], max_level: int, canonical: bool) -> Iterator[tuple[str, int, str, int]]:
-    """``variant, level, feature, n`` of one graph.
+def _end_keys(types: dict, variant: str) -> dict[tuple, str]:
+    """How each vertex type reads inside keys."""
+    return {t: f"({quoted(t[0])}, {quoted(t[1])})" if variant == "P" else quoted(t[0]) for t in set(types.values())}
 
-    ``vertices`` are ``id, type, primitive type`` and ``edges`` ``seq, src, dst,
-    relation``, both in order.  Edges with an end that is no vertex are left out."""
-    types = {v: (kind, primitive) for v, kind, primitive in vertices}
-    edges = [e for e in edges if e[1] in types and e[2] in types]
+
+def _one_keys(types: dict, edges: list[tuple], pair: dict[tuple, str], canonical: bool) -> dict[str, str]:
+    """The level-1 key of every vertex with outgoing edges."""
+    items = defaultdict(list)
+    for seq, src, dst, relation in edges:
+        items[src].append((seq, f"[{quoted(relation)}, {pair[types[dst]]}]"))
+    order = (lambda own: sorted(i for _, i in own)) if canonical else (lambda own: [i for _, i in sorted(own)])
+    return {vertex: _listed(order(own)) for vertex, own in items.items()}
+
+
+def _walks(types: dict, edges: list[tuple], max_level: int) -> list[dict]:
+    """Per level from 1: start vertex -> (relations, end type) -> the edge numbers of
+    the first such walk that ends in a sink."""
     last = {(src, dst): relation for _, src, dst, relation in edges}
     sources = {src for _, src, _, _ in edges}
-    # per level: start vertex -> (relations, end type) -> the first walk's edge numbers
     walks: list[dict] = []
-    for level in range(1, max_level + 1 if max_level > 1 else 1):
+    for level in range(1, max_level + 1):
         found: dict = defaultdict(dict)
         for seq, src, dst, _ in edges:
             relation = last[src, dst]
@@ -79,20 +88,27 @@ def graph_features(vertices: list[tuple], edges: list[tuple], variants: tuple[st
                 if key not in own or path < own[key]:
                     own[key] = path
         walks.append(found)
+    return walks
+
+
+def graph_features(vertices: list[tuple], edges: list[tuple], variants: tuple[str, ...], max_level: int, canonical: bool) -> Iterator[tuple[str, int, str, int]]:
+    """``variant, level, feature, n`` of one graph.
+
+    ``vertices`` are ``id, type, primitive type`` and ``edges`` ``seq, src, dst,
+    relation``, both in order.  Edges with an end that is no vertex are left out."""
+    types = {v: (kind, primitive) for v, kind, primitive in vertices}
+    edges = [e for e in edges if e[1] in types and e[2] in types]
+    walks = _walks(types, edges, max_level) if max_level > 1 else []
 
     for variant in variants:
-        pair = {t: f"({quoted(t[0])}, {quoted(t[1])})" if variant == "P" else quoted(t[0]) for t in set(types.values())}
+        pair = _end_keys(types, variant)
         rows = Counter((kind, primitive) for _, kind, primitive in vertices)
         zero: Counter[str] = Counter()
         for (kind, primitive), n in rows.items():
             zero[f"({quoted(kind)}, {quoted(primitive)})" if variant == "P" else "None" if kind is None else kind] += n
         levels = [zero]
         if max_level:
-            items = defaultdict(list)
-            for seq, src, dst, relation in edges:
-                items[src].append((seq, f"[{quoted(relation)}, {pair[types[dst]]}]"))
-            order = (lambda own: sorted(i for _, i in own)) if canonical else (lambda own: [i for _, i in sorted(own)])
-            levels.append(Counter(_listed(order(own)) for own in items.values()))
+            levels.append(Counter(_one_keys(types, edges, pair, canonical).values()))
         for found in walks[1:]:
             keys: Counter[str] = Counter()
             for own in found.values():
@@ -169,3 +185,22 @@ def features(gt: GraphTables, variants: tuple[str, ...], max_level: int, order:
     dataset, graph_id, variant, level, feature, n."""
     canonical = order == "canonical"
     return each_graph(gt, lambda vertices, edges: graph_features(vertices, edges, variants, max_level, canonical), FEATURES)
+
+
+def _typed(vertices: list[tuple], edges: list[tuple]) -> tuple[dict, list[tuple]]:
+    """The type of every vertex, and the edges whose two ends are vertices."""
+    types = {v: (kind, primitive) for v, kind, primitive in vertices if v is not None}
+    return types, [e for e in edges if e[1] in types and e[2] in types]
+
+
+def one_types(gt: GraphTables, variants: tuple[str, ...], order: str) -> DataFrame:
+    """Level-1 types of the vertices of all graphs of ``gt``, each of which must fit
+    into memory: dataset, graph_id, variant, vertex, feature."""
+
+    def find(vertices: list[tuple], edges: list[tuple]) -> Iterator[tuple]:
+        types, edges = _typed(vertices, edges)
+        for variant in variants:
+            keys = _one_keys(types, edges, _end_keys(types, variant), order == "canonical")
+            yield from ((variant, vertex, key) for vertex, key in keys.items())
+
+    return each_graph(gt, find, "variant string, vertex string, feature string").na.drop(subset=GRAPH)

@@ -189,8 +189,16 @@ def motifs(gt: GraphTables) -> DataFrame:
 
     For positions relation 1, relation 2 and end type, the distinct values in
     first-seen order are joined by ``|`` inside brackets; the three parts are
-    joined by an arrow: ``[der|gen]→[usd]→[ent]``.
+    joined by an arrow: ``[der|gen]→[usd]→[ent]``.  Graphs that a task can hold are
+    read one by one, larger ones by joins.
     """
+    rest, large = packed.split(gt, packed.large_graphs(gt))
+    found = packed.motifs(rest)
+    return found if large is None else found.unionByName(large_graph_motifs(large))
+
+
+def large_graph_motifs(gt: GraphTables) -> DataFrame:
+    """:func:`motifs` by joins that split a graph over tasks."""
     types = walk_type_steps(gt, 2)[1]
     types = types.groupBy(*GRAPH, "vertex", "rels", "end_type").agg(F.min("ord").alias("ord"))
     parts = F.concat("rels", F.array(render.plain("end_type")))

@@ -204,3 +204,16 @@ def one_types(gt: GraphTables, variants: tuple[str, ...], order: str) -> DataFra
             yield from ((variant, vertex, key) for vertex, key in keys.items())
 
     return each_graph(gt, find, "variant string, vertex string, feature string").na.drop(subset=GRAPH)
+
+
+def motifs(gt: GraphTables) -> DataFrame:
+    """Motif texts of the start vertices of all graphs of ``gt``, each of which must
+    fit into memory: dataset, graph_id, vertex, motif."""
+
+    def find(vertices: list[tuple], edges: list[tuple]) -> Iterator[tuple]:
+        types, edges = _typed(vertices, edges)
+        for vertex, own in _walks(types, edges, 2)[1].items():
+            ordered = sorted((path, (*relations, "None" if end[0] is None else end[0])) for (relations, end), path in own.items())
+            yield vertex, "→".join(f"[{'|'.join(v for v in dict.fromkeys(values) if v is not None)}]" for values in zip(*(walk for _, walk in ordered)))
+
+    return each_graph(gt, find, "vertex string, motif string").na.drop(subset=GRAPH)

@@ -41,6 +41,7 @@ def graphs(spark):
 @pytest.mark.parametrize(("types", "by_joins"), [
     (lambda gt: ktypes.one_types(gt, "P"), lambda gt: ktypes.large_graph_one_types(gt, "P")),
     (lambda gt: ktypes.one_types(gt, "NP", "canonical"), lambda gt: ktypes.large_graph_one_types(gt, "NP", "canonical")),
+    (ktypes.motifs, ktypes.large_graph_motifs),
 ])
 def test_types_of_vertices_agree(graphs, types, by_joins, monkeypatch):
     expected, original = spark_rows(by_joins(graphs())), packed.large_graphs
@@ -49,7 +50,7 @@ def test_types_of_vertices_agree(graphs, types, by_joins, monkeypatch):
     assert spark_rows(types(graphs())) == expected
 
 
-@pytest.mark.parametrize("types", [lambda gt: ktypes.one_types(gt, "P")])
+@pytest.mark.parametrize("types", [lambda gt: ktypes.one_types(gt, "P"), ktypes.motifs])
 def test_small_graphs_are_typed_without_joins(graphs, types):
     plan = types(graphs())._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "Join" not in plan

@@ -203,31 +203,43 @@ def greedy_walks_raw(gt: GraphTables, k: int) -> DataFrame:
     return found if large is None else found.unionByName(large_graph_greedy_walks(large, k))
 
 
+_WALK = [*GRAPH, "b", "c"]
+_CARRIED = ["verts", "last_src", "last_dst", "len", "cur1", "cur2", "pass_no"]
+
+
+def next_matches(state: DataFrame, clean: DataFrame, k: int) -> DataFrame:
+    """The pairs that may go on each walk of ``state``: the walk's columns and
+    ``hit`` (``s1, s2, to``), null where a copy of its last edge gives none.
+
+    The next match after cursor (c1, c2) for last edge (u, v) is the smallest
+    (seq_x, seq_y) over copies x of (u, v) and out-edges y of v with (seq_x, seq_y) >
+    (c1, c2): for copies with seq_x > c1 it is v's first out-edge, and only for a copy
+    with seq_x = c1 (a walk running round a self loop) is a later out-edge needed.
+    These few walks are joined apart, so that the others stay spread over all tasks.
+    """
+    active = (F.col("pass_no") < k - 1) & (F.col("len") <= k)
+    copies = clean.select(*GRAPH, F.col("src").alias("last_src"), F.col("dst").alias("last_dst"), F.col("edge_seq").alias("seq_x"))
+    first_out = clean.groupBy(*GRAPH, F.col("src").alias("last_dst")).agg(F.min_by(F.struct("edge_seq", "dst"), "edge_seq").alias("fo"))
+    outs = clean.select(*GRAPH, F.col("src").alias("last_dst"), F.col("edge_seq").alias("seq_y"), F.col("dst").alias("dst_y"))
+    match = lambda seq, to: F.struct(F.col("seq_x").alias("s1"), F.col(seq).alias("s2"), F.col(to).alias("to")).alias("hit")
+    last = [*GRAPH, "last_src", "last_dst"]
+
+    after = active & (F.col("cur1").isNull() | (F.col("seq_x") > F.col("cur1"))) & F.col("fo").isNotNull()
+    rows = state.join(copies, last).join(first_out, [*GRAPH, "last_dst"], "left")
+    found = rows.select(*_WALK, *_CARRIED, F.when(after, match("fo.edge_seq", "fo.dst")).alias("hit"))
+    same = state.where(active).join(copies, last).where(F.col("seq_x") == F.col("cur1"))
+    later = same.join(outs, [*GRAPH, "last_dst"]).where(F.col("seq_y") > F.col("cur2"))
+    return found.union(later.select(*_WALK, *_CARRIED, match("seq_y", "dst_y")))
+
+
 def large_graph_greedy_walks(gt: GraphTables, k: int) -> DataFrame:
     """:func:`greedy_walks_raw` by joins that split a graph over tasks.
 
     One loop step advances every walk by one match or ends its pass, so
-    ``2 (k - 1)`` steps are enough.  The next match after cursor (c1, c2)
-    for last edge (u, v) is the smallest (seq_x, seq_y) over copies x of
-    (u, v) and out-edges y of v with (seq_x, seq_y) > (c1, c2): for copies
-    with seq_x > c1 it is v's first out-edge, and only for a copy with
-    seq_x = c1 (a walk running round a self loop) is a later out-edge needed.
+    ``2 (k - 1)`` steps are enough; see :func:`next_matches`.
     """
     clean = gt.clean_edges()
-    copies = clean.select(
-        *GRAPH, F.col("src").alias("last_src"), F.col("dst").alias("last_dst"), F.col("edge_seq").alias("seq_x")
-    )
-    first_out = clean.groupBy(*GRAPH, F.col("src").alias("last_dst")).agg(
-        F.min_by(F.struct("edge_seq", "dst"), "edge_seq").alias("fo")
-    )
-    outs = clean.select(
-        F.col("dataset").alias("o_dataset"),
-        F.col("graph_id").alias("o_graph_id"),
-        F.col("src").alias("o_key"),
-        F.col("edge_seq").alias("seq_y"),
-        F.col("dst").alias("dst_y"),
-    )
-    keys = [*GRAPH, "b", "c"]
+    keys = _WALK
     state = clean.select(*GRAPH, F.col("src").alias("b"), F.col("dst").alias("c")).distinct().select(
         *keys,
         F.array("b", "c").alias("verts"),
@@ -238,34 +250,9 @@ def large_graph_greedy_walks(gt: GraphTables, k: int) -> DataFrame:
         F.lit(None).cast("bigint").alias("cur2"),
         F.lit(0).alias("pass_no"),
     )
-    carried = ["verts", "last_src", "last_dst", "len", "cur1", "cur2", "pass_no"]
-    for step in range(2 * (k - 1)):
-        active = (F.col("pass_no") < k - 1) & (F.col("len") <= k)
-        rows = state.join(copies, [*GRAPH, "last_src", "last_dst"], "inner")
-        rows = rows.join(first_out, [*GRAPH, "last_dst"], "left")
-        # only a copy at the cursor's own first edge needs a later out-edge
-        rows = rows.withColumn(
-            "self_key", F.when(active & (F.col("seq_x") == F.col("cur1")), F.col("last_dst"))
-        )
-        rows = rows.join(
-            outs,
-            (F.col("dataset") == F.col("o_dataset"))
-            & (F.col("graph_id") == F.col("o_graph_id"))
-            & (F.col("self_key") == F.col("o_key"))
-            & (F.col("seq_y") > F.col("cur2")),
-            "left",
-        )
-        after_cursor = F.when(
-            active & (F.col("cur1").isNull() | (F.col("seq_x") > F.col("cur1"))) & F.col("fo").isNotNull(),
-            F.struct(F.col("seq_x").alias("s1"), F.col("fo.edge_seq").alias("s2"), F.col("fo.dst").alias("to")),
-        )
-        same_copy = F.when(
-            F.col("seq_y").isNotNull(),
-            F.struct(F.col("seq_x").alias("s1"), F.col("seq_y").alias("s2"), F.col("dst_y").alias("to")),
-        )
-        cand = F.least(after_cursor, same_copy)
-        best = rows.groupBy(*keys).agg(
-            *[F.first(c).alias(c) for c in carried], F.min(cand).alias("hit")
+    for _ in range(2 * (k - 1)):
+        best = next_matches(state, clean, k).groupBy(*keys).agg(
+            *[F.first(c).alias(c) for c in _CARRIED], F.min("hit").alias("hit")
         )
         act = (F.col("pass_no") < k - 1) & (F.col("len") <= k)
         hit = act & F.col("hit").isNotNull()
@@ -280,8 +267,8 @@ def large_graph_greedy_walks(gt: GraphTables, k: int) -> DataFrame:
             F.when(hit, F.col("hit.s2")).when(miss, F.lit(None)).otherwise(F.col("cur2")).alias("cur2"),
             F.when(miss, F.col("pass_no") + 1).otherwise(F.col("pass_no")).alias("pass_no"),
         )
-        if step % 2 == 1:
-            state = cut_lineage(state)
+        # the next step reads it twice
+        state = cut_lineage(state)
     done = (F.col("len") == k) & (F.col("pass_no") == k - 1)
     return edge_pairs(gt).join(state.where(done).select(*keys, "verts"), keys).select(
         *GRAPH, "seq1", "seq2", F.concat(F.array("a"), "verts").alias("verts")

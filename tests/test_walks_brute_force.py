@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from provtypes.operators import packed, walks
 from provtypes.operators.graph import GraphTables
@@ -195,3 +196,21 @@ def test_greedy_walks_agree_in_memory_and_by_joins(spark, corpus, monkeypatch):
     whole = read()
     monkeypatch.setattr(packed, "large_graphs", lambda gt: original(gt, 12))
     assert read() == whole
+
+
+def test_matches_are_spread_over_tasks(spark):
+    """Made-up walks of which none runs round a self loop."""
+    edges = spark.range(4000).selectExpr("'d' dataset", "'g' graph_id", "id edge_seq", "concat('v', id) src", "concat('w', id) dst")
+    edges = edges.union(edges.selectExpr("dataset", "graph_id", "edge_seq + 4000", "dst", "'end'"))
+    state = edges.where("dst != 'end'").selectExpr(
+        "dataset", "graph_id", "src b", "dst c", "array(src, dst) verts", "src last_src", "dst last_dst", "2 len", "-1L cur1", "-1L cur2", "0 pass_no"
+    )
+    original = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        for key, value in zip(original, ("false", "-1", "8")):
+            spark.conf.set(key, value)
+        found = walks.next_matches(state, edges, 3).where("hit.to = 'end'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in original.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in found) == 4000 and max(r["count"] for r in found) < 2000
